@@ -123,7 +123,7 @@ def language_daily_connect_trend(calls: DataFrame) -> DataFrame:
 def volume_rollup_date_language(calls: DataFrame) -> DataFrame:
     """Volume per (date, language), per date and in total, in one result."""
     return calls.rollup("call_date", "language").agg(
-        (F.lit(2) - F.grouping_id()).cast("int").alias("level"),
+        (F.lit(2) - F.grouping("call_date") - F.grouping("language")).cast("int").alias("level"),
         F.count("*").alias("total_calls"),
         F.count_if(_is("connected")).alias("connected"),
     ).select("level", "call_date", "language", "total_calls", "connected")

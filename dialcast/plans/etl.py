@@ -121,7 +121,7 @@ def stage_daily_load(
     seed = store.calls().select("call_id")
     order = F.struct("run_date", "seq")
     attempt = store.new_segment_id()
-    segment_of = F.concat(F.lit(attempt + "-"), F.date_format(F.col("run_date"), "yyyyMMdd"))
+    segment_of = F.concat(F.lit(attempt + "-"), F.regexp_replace(F.col("run_date").cast("string"), "-", ""))
 
     verdicts = judge(batch, order=order, accepted_ids=seed, keep=("seq", "run_date"))
     rejects = rejected_records(verdicts, keep=("seq", "run_date")).withColumn("_segment", segment_of)

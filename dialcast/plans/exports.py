@@ -27,8 +27,18 @@ EXPORT_SCHEMA = T.StructType(
     ]
 )
 
-# RFC 4180 quoting on both write and read, so any text survives the trip.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# RFC 4180 quoting on both write and read, so any text survives the trip:
+# blanks around values are kept, and a null is written as \N so that it stays
+# distinct from an empty string.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # The five business reports, in the order they are run.
 REPORTS = {
