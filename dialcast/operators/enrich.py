@@ -10,7 +10,11 @@ from dialcast.schema import CALL_COLUMNS, DEFAULT_ZONE
 
 
 def enrich(
-    accepted: DataFrame, zone: str = DEFAULT_ZONE, tiebreak: str | None = "seq", extra: tuple[str, ...] = ()
+    accepted: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    tiebreak: str | None = "seq",
+    extra: tuple[str, ...] = (),
+    dedup: bool = True,
 ) -> DataFrame:
     """Turn accepted raw records into the sixteen ``calls`` columns.
 
@@ -21,7 +25,8 @@ def enrich(
     kept, ties to the lowest ``tiebreak`` value. Accepted records are already
     unique per id and partitioned by it, so this grouping adds no shuffle.
     ``extra`` names further columns to keep after the sixteen (``_start`` and
-    ``_end`` are the parsed UTC times).
+    ``_end`` are the parsed UTC times). ``dedup=False`` skips the per-id
+    grouping for inputs known to be unique per id (such as streams).
     """
     df = accepted.withColumns(
         {
@@ -30,12 +35,13 @@ def enrich(
             "_amount": parse_amount("amount_promised"),
         }
     )
-    others = [c for c in df.columns if c not in ("call_id", "_start")]
-    key = [F.col("_start").alias("_start")]
-    if tiebreak is not None:
-        key.append((-F.col(tiebreak)).alias("_neg_tiebreak"))
-    latest = F.max(F.struct(*key, *others)).alias("_r")
-    df = df.groupBy("call_id").agg(latest).select("call_id", "_r._start", *[f"_r.{c}" for c in others])
+    if dedup:
+        others = [c for c in df.columns if c not in ("call_id", "_start")]
+        key = [F.col("_start").alias("_start")]
+        if tiebreak is not None:
+            key.append((-F.col(tiebreak)).alias("_neg_tiebreak"))
+        latest = F.max(F.struct(*key, *others)).alias("_r")
+        df = df.groupBy("call_id").agg(latest).select("call_id", "_r._start", *[f"_r.{c}" for c in others])
     local_start = to_local("_start", zone)
     enriched = df.withColumns(
         {

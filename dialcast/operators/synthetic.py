@@ -77,12 +77,13 @@ def generate_calls(
 
 def records_from_calls(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Clean raw records (``id`` plus the ten text fields) from curated calls:
-    local times go back to UTC text, amounts and flags back to text."""
+    local times go back to UTC text, amounts and flags back to text. ``id``
+    is unique and below 2**54 (partition index and row position)."""
     def to_utc(c: str) -> Column:
         return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(c))
 
     return calls.select(
-        F.abs(F.xxhash64("call_id")).alias("id"),
+        F.monotonically_increasing_id().alias("id"),
         "call_id",
         "agent_id",
         "customer_phone",
@@ -128,7 +129,7 @@ def inject_faults(
         "start_time", F.when(draw(seed, fault_key, "bad_time") < bad_time_rate, F.lit(BAD_TIME_TEXT)).otherwise(F.col("start_time"))
     )
     multiplier = F.lit(int(_PRIME // 3 + 2 * seed + 1)).cast("decimal(38,0)")
-    position = (F.col("id") * 2 + F.col("_copy")).cast("decimal(38,0)")
+    position = F.col("id").cast("decimal(38,0)") * 2 + F.col("_copy")
     seq = F.pmod(position * multiplier, F.lit(_PRIME).cast("decimal(38,0)")).cast("bigint")
     if "source_file" not in rows.columns:
         rows = rows.withColumn("source_file", F.format_string("generated/part-%03d.json", F.pmod(seq, F.lit(64))))
