@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dialcast.schema import LONG_ABOVE, SHORT_BELOW, VALID_LANGUAGES, VALID_OUTCOMES
 
-# year-month-dayThh:mm:ss with a four-digit year and one or two ASCII digits
-# for every other part; T or t separates date and time; nothing else.
-CALL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+# year-month-dayThh:mm:ss with a four-digit year (not 0000) and one or two
+# ASCII digits for every other part; T or t separates date and time; nothing
+# else (no zone, fraction, blank or padding).
+CALL_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; surrounding blanks are allowed.
@@ -27,26 +28,14 @@ def _col(c) -> Column:
 def parse_call_time(c) -> Column:
     """Strictly parse a call time text into ``timestamp_ntz``; null when invalid.
 
-    The text must match CALL_TIME_PATTERN and name a real calendar time
-    (year 1-9999, hours 0-23, minutes and seconds 0-59, a day that exists in
-    its month). The pattern check runs first so no free-form parser ever sees
-    fractions, offsets or plain dates.
+    The text must match CALL_TIME_PATTERN; Spark's zone-free cast then checks
+    that it names a real calendar time (month 1-12, a day that exists in its
+    month, hours 0-23, minutes and seconds 0-59). The pattern runs first, so
+    the cast never sees fractions, offsets or plain dates, which it would
+    otherwise accept.
     """
     text = _col(c)
-    parts = F.split(text, "[-Tt:]")
-    y, mo, d, h, mi, s = (F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(6))
-    in_range = (
-        y.between(1, 9999)
-        & mo.between(1, 12)
-        & d.between(1, 31)
-        & h.between(0, 23)
-        & mi.between(0, 59)
-        & s.between(0, 59)
-    )
-    return F.when(
-        text.rlike(CALL_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(y, mo, d, h, mi, s),
-    )
+    return F.when(text.rlike(CALL_TIME_PATTERN), F.upper(text).try_cast("timestamp_ntz"))
 
 
 def parse_amount(c) -> Column:
