@@ -1,6 +1,6 @@
 """Bounded-error summaries and sampling for very large call logs.
 
-All of them aggregate map-side into fixed-size sketches (HyperLogLog++,
+All of them aggregate map-side into fixed-size sketches (HyperLogLog,
 Greenwald-Khanna quantile summaries, Misra-Gries counters), so the shuffle
 carries sketches, not calls, and a hot key never lands whole in one task.
 """
@@ -18,11 +18,21 @@ from pyspark.sql import types as T
 from dialcast.functions import draw
 
 
-def approx_distinct_customers_by_agent(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact calls and an HLL++ estimate of distinct phones per agent."""
+def approx_distinct_customers_by_agent(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact calls and a HyperLogLog estimate of distinct phones per agent.
+
+    The DataSketches HLL keeps small sets as exact coupon lists and switches
+    to 2**lg_config_k registers only for large ones (relative standard error
+    about 1.04 / 2**(lg_config_k / 2), 0.8% at 14), so the estimate stays
+    within a few percent for every agent, small or large, with a sketch whose
+    size does not grow with the calls.
+    """
+    # The sketch ignores empty strings; a fixed prefix keeps the empty phone
+    # as a value of its own without merging any two phones.
+    phone = F.concat(F.lit("#"), F.col("customer_phone"))
     return calls.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.approx_count_distinct("customer_phone", rsd=rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(phone, lg_config_k)).cast("double").alias("approx_customers"),
     )
 
 
