@@ -22,8 +22,13 @@ from dialcast.sources import payloads, rawjson, tables
 
 # -- shared inputs ------------------------------------------------------------
 def calls_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated calls of the folder's raw records (validated and enriched)."""
-    return enrich.enrich(validation.accepted_records(tables.raw_calls(spark, base_dir)))
+    """The curated calls of the folder's raw records (validated and enriched).
+
+    Accepted records are unique per call id by construction (a later record
+    with an accepted id is a duplicate), so enrichment skips its per-id
+    latest-start grouping here.
+    """
+    return enrich.enrich(validation.accepted_records(tables.raw_calls(spark, base_dir)), dedup=False)
 
 
 def _verdicts(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -240,7 +245,7 @@ def reject_trend_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted = validation.accepted_records(tables.raw_calls(spark, base_dir), carry=("seq", "received_at"))
-    return quality.late_arrival_report(enrich.enrich(accepted, extra=("received_at", "_end")))
+    return quality.late_arrival_report(enrich.enrich(accepted, extra=("received_at", "_end"), dedup=False))
 
 
 def invalid_value_catalog(spark: SparkSession, base_dir: str) -> DataFrame:

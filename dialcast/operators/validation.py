@@ -17,7 +17,8 @@ So with ``first_ok = min(order) over valid records of the id``:
 ``first_ok`` is a grouped ``min`` with map-side partial aggregation, so an id
 that holds a large share of all rows is combined before the shuffle instead
 of landing whole in one task. The accepted records themselves come from
-``min(struct(order, fields...))`` per id, which never shuffles raw rows.
+``min(struct(order, fields...))`` per id: raw is read once and a hot id is
+also collapsed map-side, before the shuffle.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def _stage_single(store: CallStore, raw: DataFrame, accepted_ids: DataFrame | No
     segment = store.new_segment_id()
     verdicts = judge(raw, accepted_ids=accepted_ids)
     store.write_rejects(rejected_records(verdicts), segment)
-    store.write_calls(enrich(accepted_records(raw, accepted_ids=accepted_ids), zone), segment)
+    store.write_calls(enrich(accepted_records(raw, accepted_ids=accepted_ids), zone, dedup=False), segment)
     # Counts come from what was written: the log states what readers will see.
     loaded = store.read_segments([segment]).count()
     rejected = store.read_rejects([segment]).count()
@@ -127,7 +127,7 @@ def stage_daily_load(
     rejects = rejected_records(verdicts, keep=("seq", "run_date")).withColumn("_segment", segment_of)
     store.write_rejects_by_segment(rejects, "_segment")
     accepted = accepted_records(batch, order=order, accepted_ids=seed, carry=("seq", "run_date"))
-    calls = enrich(accepted, zone, extra=("run_date",)).withColumn("_segment", segment_of)
+    calls = enrich(accepted, zone, extra=("run_date",), dedup=False).withColumn("_segment", segment_of)
     store.write_calls_by_segment(calls, "_segment")
 
     # Per-day counts: one row per pending date, a bounded list.
@@ -160,7 +160,7 @@ def daily_incremental_load(
 def run_summary_frames(raw: DataFrame) -> dict[str, DataFrame]:
     """The summaries of a run computed straight from raw records."""
     verdicts = judge(raw)
-    calls = enrich(accepted_records(raw))
+    calls = enrich(accepted_records(raw), dedup=False)
     return {
         "ingest": ingest_summary(verdicts),
         "rejects": reject_breakdown(rejected_records(verdicts)),

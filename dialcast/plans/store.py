@@ -149,14 +149,26 @@ class CallStore:
     def reject_path(self, segment: str) -> str:
         return f"{self.rejects_root}/segment={segment}"
 
+    # Partitioned writes are rebalanced on their partition columns first: an
+    # adaptive shuffle that gathers each folder's rows into few tasks, splits
+    # folders that are too large and merges tiny ones, so every folder gets a
+    # few right-sized files instead of one small file per task.
+
     def write_calls(self, calls: DataFrame, segment: str) -> None:
         """Write a calls segment, partitioned by local call date."""
-        calls.select(*CALL_COLUMNS).write.mode("errorifexists").partitionBy("call_date").parquet(self.segment_path(segment))
+        (
+            calls.select(*CALL_COLUMNS)
+            .hint("rebalance", "call_date")
+            .write.mode("errorifexists")
+            .partitionBy("call_date")
+            .parquet(self.segment_path(segment))
+        )
 
     def write_calls_by_segment(self, calls: DataFrame, segment_col: str) -> None:
         """Write several segments in one job; ``segment_col`` names each row's segment."""
         (
             calls.select(*CALL_COLUMNS, F.col(segment_col).alias("segment"))
+            .hint("rebalance", "segment", "call_date")
             .write.mode("append")
             .partitionBy("segment", "call_date")
             .parquet(self.calls_root)
@@ -168,6 +180,7 @@ class CallStore:
     def write_rejects_by_segment(self, rejects: DataFrame, segment_col: str) -> None:
         (
             rejects.select(*REJECT_SCHEMA.fieldNames(), F.col(segment_col).alias("segment"))
+            .hint("rebalance", "segment")
             .write.mode("append")
             .partitionBy("segment")
             .parquet(self.rejects_root)
