@@ -38,9 +38,10 @@ def _as_written(field: str, parsed: Column, text: Column) -> Column:
     the line itself, provided it denotes the same number.
     """
     token = F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
-    numeric = parsed.rlike("^" + _NUMBER + r"\z") | parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+\z")
+    numeric = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z")
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
-    return F.when(numeric & same, token).otherwise(parsed)
+    # The line is searched only for values that look like rendered numbers.
+    return F.when(numeric, F.when(same, token).otherwise(parsed)).otherwise(parsed)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
