@@ -1,10 +1,13 @@
 """Per-customer views: contact history, call sessions, callback follow-up.
 
-Phones compare as exact text. Calls are first collapsed to one row per
-(phone, start second); the ordered per-phone steps (next call, sessions)
-then run on those rows with linear window frames only (``lead``/``lag`` and
-running aggregates from the start of the partition), never on frames that
-are re-scanned per row.
+Phones compare as exact text. A few phones are called very often, so no
+step keeps one phone's calls in one task. Ordered per-phone steps split each
+phone's timeline into time buckets (an hour by default): row-level windows
+run per (phone, bucket), and what crosses a bucket boundary (the previous
+call, the next call, the next connected call) comes from a per-(phone,
+bucket) summary, whose size is bounded by the calendar rather than by the
+number of calls. All window frames are linear (``lead``/``lag`` and running
+aggregates from the start of the partition).
 """
 
 from __future__ import annotations
@@ -48,27 +51,50 @@ def top_customers(calls: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def _per_phone_second(calls: DataFrame) -> DataFrame:
-    """Collapse calls to one row per (phone, start second)."""
-    return calls.groupBy("customer_phone", "start_time_ist").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("call_outcome") == "connected").alias("n_connected"),
-        F.min(F.struct("call_id", "call_outcome")).alias("first_call"),
-    ).withColumn("t", _epoch("start_time_ist"))
+def _per_phone_second(calls: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Collapse calls to one row per (phone, start second), with its bucket."""
+    return (
+        calls.groupBy("customer_phone", "start_time_ist")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("call_outcome") == "connected").alias("n_connected"),
+            F.min(F.struct("call_id", "call_outcome")).alias("first_call"),
+        )
+        .withColumn("t", _epoch("start_time_ist"))
+        .withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
+    )
 
 
-def callback_followup(calls: DataFrame, horizon_seconds: int = 7 * SECONDS_PER_DAY) -> DataFrame:
+def callback_followup(
+    calls: DataFrame, horizon_seconds: int = 7 * SECONDS_PER_DAY, bucket_seconds: int = 3600
+) -> DataFrame:
     """For every callback request: the customer's next call (strictly later
     start, ties by smallest call_id), hours until it, and whether some call of
     that phone starting within the horizon connected."""
-    seconds = _per_phone_second(calls)
-    by_time = Window.partitionBy("customer_phone").orderBy("t")
-    later_first = Window.partitionBy("customer_phone").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
-    nexts = seconds.select(
+    seconds = _per_phone_second(calls, bucket_seconds)
+    buckets = seconds.groupBy("customer_phone", "bucket").agg(
+        F.min(F.struct("t", "first_call")).alias("bucket_first"),
+        F.min(F.when(F.col("n_connected") > 0, F.col("t"))).alias("bucket_connected_t"),
+    )
+    by_bucket = Window.partitionBy("customer_phone").orderBy("bucket")
+    later_buckets = Window.partitionBy("customer_phone").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select(
+        "customer_phone",
+        "bucket",
+        F.lead("bucket_first", 1).over(by_bucket).alias("next_bucket_first"),
+        F.min("bucket_connected_t").over(later_buckets).alias("later_connected_t"),
+    )
+    in_bucket = Window.partitionBy("customer_phone", "bucket").orderBy("t")
+    later_in_bucket = Window.partitionBy("customer_phone", "bucket").orderBy(F.desc("t")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    nexts = seconds.join(carried, ["customer_phone", "bucket"]).select(
         "customer_phone",
         "t",
-        F.lead(F.struct("t", "first_call"), 1).over(by_time).alias("nxt"),
-        F.min(F.when(F.col("n_connected") > 0, F.col("t"))).over(later_first).alias("next_connected_t"),
+        F.coalesce(F.lead(F.struct("t", "first_call"), 1).over(in_bucket), F.col("next_bucket_first")).alias("nxt"),
+        F.coalesce(
+            F.min(F.when(F.col("n_connected") > 0, F.col("t"))).over(later_in_bucket), F.col("later_connected_t")
+        ).alias("next_connected_t"),
     )
     callbacks = calls.where(F.col("call_outcome") == "callback_requested").select(
         "call_id", "customer_phone", _epoch("start_time_ist").alias("t")
@@ -84,17 +110,31 @@ def callback_followup(calls: DataFrame, horizon_seconds: int = 7 * SECONDS_PER_D
     )
 
 
-def customer_call_sessions(calls: DataFrame, gap_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Split each phone's calls into sessions separated by more than ``gap_seconds``."""
-    seconds = _per_phone_second(calls)
-    by_time = Window.partitionBy("customer_phone").orderBy("t")
-    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_t = F.lag("t", 1).over(by_time)
-    opened = F.when(prev_t.isNull() | (F.col("t") - prev_t > gap_seconds), 1).otherwise(0)
-    numbered = seconds.withColumn("_open", opened).withColumn("session_no", F.sum("_open").over(running).cast("bigint"))
+def customer_call_sessions(calls: DataFrame, gap_seconds: int = SECONDS_PER_DAY, bucket_seconds: int = 3600) -> DataFrame:
+    """Split each phone's calls into sessions separated by more than ``gap_seconds``.
+
+    With buckets no longer than the gap, two calls in one bucket are never a
+    gap apart, so only a bucket's first call can open a session: sessions
+    follow from a per-(phone, bucket) aggregate and a window over buckets.
+    """
+    width = min(bucket_seconds, gap_seconds)
+    t = _epoch("start_time_ist")
+    buckets = calls.groupBy("customer_phone", F.floor(t / width).alias("bucket")).agg(
+        F.min(t).alias("first_t"),
+        F.max(t).alias("last_t"),
+        F.min("start_time_ist").alias("first_start"),
+        F.max("start_time_ist").alias("last_start"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("call_outcome") == "connected").alias("n_connected"),
+    )
+    by_bucket = Window.partitionBy("customer_phone").orderBy("bucket")
+    prev_last = F.lag("last_t", 1).over(by_bucket)
+    opened = F.when(prev_last.isNull() | (F.col("first_t") - prev_last > gap_seconds), 1).otherwise(0)
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = buckets.withColumn("_open", opened).withColumn("session_no", F.sum("_open").over(running).cast("bigint"))
     return numbered.groupBy("customer_phone", "session_no").agg(
-        F.min("start_time_ist").alias("session_start"),
-        F.max("start_time_ist").alias("session_end"),
+        F.min("first_start").alias("session_start"),
+        F.max("last_start").alias("session_end"),
         F.sum("n").cast("bigint").alias("calls"),
         F.sum("n_connected").cast("bigint").alias("connected"),
     )

@@ -96,8 +96,12 @@ def judge(
     ``order`` must be unique per record and orderable (a column or a struct).
     """
     flagged = with_rule_flags(records, order)
-    firsts = first_accepted_order(flagged, accepted_ids)
-    joined = flagged.join(firsts, "call_id", "left")
+    firsts = first_accepted_order(flagged, accepted_ids).withColumnRenamed("call_id", "_key")
+    # Records without an id would all hash to one join partition; each gets a
+    # key of its own instead. Their verdict is missing_field whatever the join
+    # finds, since that rule is checked first.
+    key = F.coalesce(F.col("call_id"), F.concat(F.lit("\u0000"), F.col(ORDER).cast("string")))
+    joined = flagged.withColumn("_key", key).join(firsts, "_key", "left")
     earlier_accepted = F.coalesce(F.col("_seeded"), F.lit(False)) | (
         F.col("_first_ok").isNotNull() & (F.col(ORDER) > F.col("_first_ok"))
     )
