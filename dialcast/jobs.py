@@ -179,6 +179,10 @@ def roster_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return roster.roster_coverage(calls_table(spark, base_dir), tables.agents(spark, base_dir))
 
 
+def calls_outside_employment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return roster.calls_outside_employment(calls_table(spark, base_dir), tables.agents(spark, base_dir))
+
+
 # -- customers -------------------------------------------------------------------------
 def customer_contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_contact_history(calls_table(spark, base_dir))
@@ -226,6 +230,11 @@ def callback_outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.callback_outcome_forecast(calls_table(spark, base_dir))
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out check of the callback forecast against a flat recent mean."""
+    return models.forecast_backtest(calls_table(spark, base_dir))
+
+
 # -- data quality ----------------------------------------------------------------------------
 def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.field_profile(tables.raw_calls(spark, base_dir))

@@ -56,3 +56,22 @@ def roster_coverage(calls: DataFrame, agents: DataFrame) -> DataFrame:
     )
     unknown = per_agent.join(_roster_side(agents, ["agent_id"]), "agent_id", "left_anti")
     return unknown.orderBy(F.desc("calls"), F.asc("agent_id"))
+
+
+def calls_outside_employment(calls: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per roster agent: calls dated before the agent was hired or after the
+    agent left, which points at mis-attributed calls or a stale roster."""
+    per_day = calls.groupBy("agent_id", "call_date").agg(F.count("*").alias("n"))
+    matched = per_day.join(_roster_side(agents, ["agent_id", "hired_on", "left_on"]), "agent_id", "inner")
+    before = F.col("call_date") < F.col("hired_on")
+    after = F.col("left_on").isNotNull() & (F.col("call_date") > F.col("left_on"))
+    return (
+        matched.where(before | after)
+        .groupBy("agent_id")
+        .agg(
+            F.sum(F.when(before, F.col("n")).otherwise(0)).cast("bigint").alias("calls_before_hire"),
+            F.sum(F.when(after, F.col("n")).otherwise(0)).cast("bigint").alias("calls_after_leaving"),
+            F.min("call_date").alias("first_call_date"),
+            F.max("call_date").alias("last_call_date"),
+        )
+    )
