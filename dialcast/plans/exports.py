@@ -101,11 +101,13 @@ def sql_report(spark: SparkSession, store: CallStore, sql: str, out_path: str |
     """Run user SQL over the loaded ``calls`` and ``ingestion_log`` tables.
 
     The tables are registered as temporary views under those names. When
-    ``out_path`` is given the result is also saved as CSV.
+    ``out_path`` is given the result is also saved as CSV, written in parallel
+    (a user result can be of any size; a sorted result keeps its order across
+    the part files).
     """
     store.calls().createOrReplaceTempView("calls")
     store.ingestion_log().createOrReplaceTempView("ingestion_log")
     result = spark.sql(sql)
     if out_path is not None:
-        write_csv(result, out_path)
+        result.write.mode("overwrite").options(**CSV_OPTIONS).csv(out_path)
     return result
