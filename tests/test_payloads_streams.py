@@ -109,3 +109,31 @@ def test_stream_ingest_with_restart_equals_batch(spark, sf001, tmp_root):
     assert stream_verdicts == batch_verdicts
     assert sorted(map(tuple, stream.calls().collect()), key=str) == sorted(map(tuple, calls_table(spark, sf001).collect()), key=str)
     assert RAW_SCHEMA.fieldNames() == RAW_VERDICT_SCHEMA.fieldNames()[:-1]
+
+
+def test_read_json_array_keeps_order_and_text(spark, tmp_root):
+    from dialcast.operators.validation import judge
+    from dialcast.sources.rawjson import read_json_array
+
+    # Made-up hand-off file: a JSON array of records with absent keys, nulls,
+    # a number amount and a boolean flag, like the original generator wrote.
+    text = """[
+      {"call_id": "CALL_0002", "agent_id": "AGT_001", "customer_phone": "9876543210",
+       "start_time": "2024-06-15T10:00:00", "end_time": "2024-06-15T10:05:00", "call_outcome": "connected",
+       "language": "English", "disposition_code": "D01", "amount_promised": 5000.0, "retry_flag": true},
+      {"call_id": "CALL_0002", "customer_phone": "9876543210", "start_time": "NOT-A-DATE",
+       "end_time": "2024-06-15T10:05:00", "call_outcome": "connected", "language": "English",
+       "disposition_code": "D01", "amount_promised": null, "retry_flag": false},
+      {"call_id": "CALL_0002", "agent_id": "AGT_001", "customer_phone": "9876543210",
+       "start_time": "2024-06-15T10:00:00", "end_time": "2024-06-15T10:05:00", "call_outcome": "connected",
+       "language": "English", "disposition_code": "D01", "retry_flag": true}
+    ]"""
+    path = Path(tmp_root) / "batch.json"
+    path.write_text(text)
+    raw = read_json_array(spark, str(path))
+    rows = raw.orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == [0, 1, 2]
+    assert rows[0]["amount_promised"] == "5000.0" and rows[0]["retry_flag"] == "true"
+    assert rows[1]["agent_id"] is None and rows[1]["amount_promised"] is None
+    verdicts = {r["seq"]: r["reason"] for r in judge(raw).collect()}
+    assert verdicts == {0: None, 1: "missing_field", 2: "duplicate"}
