@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialcast.functions import to_local
@@ -41,20 +41,15 @@ class StagedLoad:
 def _stage_single(store: CallStore, raw: DataFrame, accepted_ids: DataFrame | None, action: str, zone: str) -> StagedLoad:
     store.ensure_tables()
     segment = store.new_segment_id()
-    # The log's counts are observed on the rows as they are written (metrics
-    # of failed task attempts are discarded), so no extra pass counts them.
-    judged = Observation("verdicts")
-    verdicts = judge(raw, accepted_ids=accepted_ids).observe(
-        judged,
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
+    verdicts = judge(raw, accepted_ids=accepted_ids)
     store.write_rejects(rejected_records(verdicts), segment)
-    written = Observation("calls")
-    calls = enrich(accepted_records(raw, accepted_ids=accepted_ids), zone, dedup=False)
-    store.write_calls(calls.observe(written, F.count(F.lit(1)).alias("loaded")), segment)
-    counts = judged.get
-    return StagedLoad(store, [Commit(counts["processed"], counts["rejected"], written.get["loaded"], action, segment)])
+    store.write_calls(enrich(accepted_records(raw, accepted_ids=accepted_ids), zone, dedup=False), segment)
+    # Counts come from what was written (Parquet footers), so the log states
+    # exactly what readers will see.
+    loaded = store.read_segments([segment]).count()
+    rejected = store.read_rejects([segment]).count()
+    processed = raw.count()
+    return StagedLoad(store, [Commit(processed, rejected, loaded, action, segment)])
 
 
 def stage_call_load(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE) -> StagedLoad:
