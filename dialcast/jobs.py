@@ -230,6 +230,14 @@ def callback_outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.callback_outcome_forecast(calls_table(spark, base_dir))
 
 
+def propensity_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out area under the ROC curve of the connect-propensity model."""
+    scored = models.connect_propensity_model(calls_table(spark, base_dir))
+    auc = models.holdout_auc(scored)
+    held_out = scored.where(F.col("is_test")).agg(F.count("*").alias("test_calls"))
+    return held_out.select(F.lit(auc).cast("double").alias("auc"), "test_calls")
+
+
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out check of the callback forecast against a flat recent mean."""
     return models.forecast_backtest(calls_table(spark, base_dir))
