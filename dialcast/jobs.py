@@ -275,7 +275,9 @@ def amount_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- JSON Lines payloads ---------------------------------------------------------------------
 def read_call_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse every stored line; corrupt lines are also quarantined (file, line, text)."""
     parsed = payloads.parse_payloads(tables.call_payloads(spark, base_dir))
+    payloads.quarantine_corrupt(parsed, scratch_dir(spark, "quarantine"))
     return parsed.select("source_file", "line_no", "is_corrupt", *RECORD_FIELDS)
 
 

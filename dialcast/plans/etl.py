@@ -9,6 +9,7 @@ is simply run again.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -57,14 +58,29 @@ def stage_call_load(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE)
     return _stage_single(store, raw, None, REPLACE, zone)
 
 
-def run_call_etl(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+LOG = logging.getLogger("dialcast.load")
+
+
+def run_call_etl(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE, report: bool = True) -> DataFrame:
     """Replace the calls table with the enriched accepted records of ``raw``,
-    keep the rejects with their reasons and log the run. Returns the calls
-    table as readers now see it."""
+    keep the rejects with their reasons and log the run. With ``report``, the
+    ingest, transform and load summaries are written to the
+    ``dialcast.load`` logger. Returns the calls table as readers now see it."""
     stage_call_load(store, raw, zone).commit()
+    if report:
+        report_summaries(store)
     return store.calls()
 
 
+def report_summaries(store: CallStore) -> dict[str, list]:
+    """Log the summaries of the latest load (each a handful of rows) and
+    return them as lists of rows."""
+    summaries = {name: df.collect() for name, df in load_summaries(store).items()}
+    for name, rows in summaries.items():
+        LOG.info("%s summary: %s", name, [row.asDict() for row in rows])
+    return summaries
+
+
 def load_summaries(store: CallStore) -> dict[str, DataFrame]:
     """Ingest, transform and load summaries of the latest state of the store."""
     calls = store.calls()

@@ -59,10 +59,17 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.when(~F.col("_is_corrupt"), _as_written(f, F.col(f"_p.{f}"), F.col("_text"))).alias(f) for f in RECORD_FIELDS
     ]
     return with_parse.withColumn("_is_corrupt", corrupt).select(
-        "source_file", "line_no", F.col("_is_corrupt").alias("is_corrupt"), *fields, "received_at"
+        "source_file", "line_no", F.col("_is_corrupt").alias("is_corrupt"), *fields, "received_at", "payload"
     )
 
 
+def quarantine_corrupt(parsed: DataFrame, path: str) -> None:
+    """Keep every corrupt line with its file, line number and text, replacing
+    an earlier quarantine at ``path``."""
+    corrupt = parsed.where(F.col("is_corrupt")).select("source_file", "line_no", "received_at", "payload")
+    corrupt.write.mode("overwrite").parquet(path)
+
+
 def judge_payload_lines(parsed: DataFrame) -> DataFrame:
     """One verdict per stored line, copies included, in landing order
     (received_at, source_file, line_no).
@@ -74,6 +81,7 @@ def judge_payload_lines(parsed: DataFrame) -> DataFrame:
     first copy's reason. Collapsing before validation keeps the shuffle to
     one row per distinct line.
     """
+    parsed = parsed.drop("payload")
     distinct_lines = parsed.groupBy("source_file", "line_no").agg(
         F.min(F.struct("received_at", *RECORD_FIELDS)).alias("_r"), F.count("*").alias("_copies")
     ).select("source_file", "line_no", "_copies", "_r.*")
