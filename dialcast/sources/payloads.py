@@ -70,7 +70,7 @@ def quarantine_corrupt(parsed: DataFrame, path: str) -> None:
     corrupt.write.mode("overwrite").parquet(path)
 
 
-def judge_payload_lines(parsed: DataFrame) -> DataFrame:
+def judge_payload_lines(parsed: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """One verdict per stored line, copies included, in landing order
     (received_at, source_file, line_no).
 
@@ -79,7 +79,9 @@ def judge_payload_lines(parsed: DataFrame) -> DataFrame:
     the order, so the first copy gets the ordinary verdict and every further
     copy is a duplicate when the first was accepted and otherwise repeats the
     first copy's reason. Collapsing before validation keeps the shuffle to
-    one row per distinct line.
+    one row per distinct line. Copies are expanded again in chunks of at most
+    ``chunk_rows`` rows spread over tasks, so a line stored a huge number of
+    times is not re-emitted by a single task.
     """
     parsed = parsed.drop("payload")
     distinct_lines = parsed.groupBy("source_file", "line_no").agg(
@@ -87,6 +89,11 @@ def judge_payload_lines(parsed: DataFrame) -> DataFrame:
     ).select("source_file", "line_no", "_copies", "_r.*")
     order = F.struct("received_at", "source_file", "line_no")
     verdicts = judge(distinct_lines, order=order, keep=("source_file", "line_no", "_copies"))
-    copies = verdicts.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    last_chunk = F.floor((F.col("_copies") - 1) / chunk_rows)
+    chunks = verdicts.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    spread = chunks.repartition("source_file", "line_no", "_chunk")
+    first = F.col("_chunk") * chunk_rows + 1
+    last = F.least(F.col("_copies"), first + chunk_rows - 1)
+    copies = spread.withColumn("_copy", F.explode(F.sequence(first, last)))
     reason = F.when(F.col("_copy") == 1, F.col("reason")).otherwise(F.coalesce(F.col("reason"), F.lit(DUPLICATE)))
     return copies.select("source_file", "line_no", "call_id", reason.alias("reason"))

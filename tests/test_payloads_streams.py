@@ -137,3 +137,15 @@ def test_read_json_array_keeps_order_and_text(spark, tmp_root):
     assert rows[1]["agent_id"] is None and rows[1]["amount_promised"] is None
     verdicts = {r["seq"]: r["reason"] for r in judge(raw).collect()}
     assert verdicts == {0: None, 1: "missing_field", 2: "duplicate"}
+
+
+def test_many_copies_expand_in_chunks(spark):
+    good = LINES[0]
+    # Made-up store where one line was saved 25 times and another once.
+    rows = payload_frame(spark, [good, good.replace("C1", "C2")])
+    many = rows.where(F.col("line_no") == 1)
+    for _ in range(24):
+        rows = rows.unionByName(many)
+    got = judge_payload_lines(parse_payloads(rows), chunk_rows=4).collect()
+    reasons = sorted((r["line_no"], r["reason"] or "") for r in got)
+    assert reasons == [(1, "")] + [(1, "duplicate")] * 24 + [(2, "")]
