@@ -66,7 +66,7 @@ def _per_phone_second(calls: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def callback_followup(
-    calls: DataFrame, horizon_seconds: int = 7 * SECONDS_PER_DAY, bucket_seconds: int = 3600
+    calls: DataFrame, horizon_seconds: int = 7 * SECONDS_PER_DAY, bucket_seconds: int = 600
 ) -> DataFrame:
     """For every callback request: the customer's next call (strictly later
     start, ties by smallest call_id), hours until it, and whether some call of
