@@ -2,7 +2,7 @@
 
 Phones compare as exact text. A few phones are called very often, so no
 step keeps one phone's calls in one task. Ordered per-phone steps split each
-phone's timeline into time buckets (an hour by default): row-level windows
+phone's timeline into time buckets (minutes to an hour): row-level windows
 run per (phone, bucket), and what crosses a bucket boundary (the previous
 call, the next call, the next connected call) comes from a per-(phone,
 bucket) summary, whose size is bounded by the calendar rather than by the
