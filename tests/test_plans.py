@@ -21,6 +21,12 @@ READ_ONLY = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Cached results from other tests would replace these plans by in-memory scans.
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
