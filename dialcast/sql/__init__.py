@@ -22,7 +22,12 @@ def reference_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete reference statement of one job."""
-    body = (_HERE / f"{name}.sql").read_text()
+    return complete_statement((_HERE / f"{name}.sql").read_text())
+
+
+def complete_statement(body: str) -> str:
+    """A query body made complete: standalone bodies as they are, others
+    continuing the shared definitions of verdicts and calls."""
     if body.startswith("-- standalone"):
         return body
     base = (_HERE / f"{_BASE}.sql").read_text().rstrip()
