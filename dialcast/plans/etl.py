@@ -124,8 +124,9 @@ def stage_daily_load(
     are skipped. Processing the pending dates in date order, each in seq
     order, with the accepted ids carried forward, is the same as one ordered
     validation over (receipt date, seq) seeded with the ids already loaded,
-    so all pending days share a single shuffle. Each day still gets its own
-    segment and its own log row.
+    so all pending days share a single shuffle. They also share one segment
+    (rows keep their ``run_date``) and are committed together, one log row
+    per day.
     """
     store.ensure_tables()
     done = store.logged_run_dates()
@@ -136,31 +137,27 @@ def stage_daily_load(
         batch = batch.where(F.col("run_date").isin(*run_dates))
     seed = store.calls().select("call_id")
     order = F.struct("run_date", "seq")
-    attempt = store.new_segment_id()
-    segment_of = F.concat(F.lit(attempt + "-"), F.regexp_replace(F.col("run_date").cast("string"), "-", ""))
+    segment = store.new_segment_id()
 
     verdicts = judge(batch, order=order, accepted_ids=seed, keep=("seq", "run_date"))
-    rejects = rejected_records(verdicts, keep=("seq", "run_date")).withColumn("_segment", segment_of)
-    store.write_rejects_by_segment(rejects, "_segment")
+    store.write_rejects(rejected_records(verdicts, keep=("seq", "run_date")), segment)
     accepted = accepted_records(batch, order=order, accepted_ids=seed, carry=("seq", "run_date"))
-    calls = enrich(accepted, zone, extra=("run_date",), dedup=False).withColumn("_segment", segment_of)
-    store.write_calls_by_segment(calls, "_segment")
+    store.write_calls(enrich(accepted, zone, extra=("run_date",), dedup=False), segment, extra=("run_date",))
 
     # Per-day counts: one row per pending date, a bounded list.
     processed = {r["run_date"]: r["n"] for r in batch.groupBy("run_date").agg(F.count("*").alias("n")).collect()}
-    segments = {d: f"{attempt}-{d:%Y%m%d}" for d in processed}
-    loaded_by_seg = store.count_by_segment("calls", f"{attempt}-*")
-    rejected_by_seg = store.count_by_segment("rejects", f"{attempt}-*")
+    loaded = store.count_by("calls", segment, "run_date")
+    rejected = store.count_by("rejects", segment, "run_date")
     commits = [
         Commit(
             processed=processed[d],
-            rejected=rejected_by_seg.get(seg, 0),
-            loaded=loaded_by_seg.get(seg, 0),
+            rejected=rejected.get(d, 0),
+            loaded=loaded.get(d, 0),
             action=APPEND,
-            segment=seg,
+            segment=segment,
             run_date=d,
         )
-        for d, seg in sorted(segments.items())
+        for d in sorted(processed)
     ]
     return StagedLoad(store, commits)
 

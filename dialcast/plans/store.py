@@ -154,37 +154,29 @@ class CallStore:
     # folders that are too large and merges tiny ones, so every folder gets a
     # few right-sized files instead of one small file per task.
 
-    def write_calls(self, calls: DataFrame, segment: str) -> None:
-        """Write a calls segment, partitioned by local call date."""
+    def write_calls(self, calls: DataFrame, segment: str, extra: tuple[str, ...] = ()) -> None:
+        """Write a calls segment, partitioned by local call date. ``extra``
+        columns are stored too (readers of the table ignore them)."""
         (
-            calls.select(*CALL_COLUMNS)
+            calls.select(*CALL_COLUMNS, *extra)
             .hint("rebalance", "call_date")
             .write.mode("errorifexists")
             .partitionBy("call_date")
             .parquet(self.segment_path(segment))
         )
 
-    def write_calls_by_segment(self, calls: DataFrame, segment_col: str) -> None:
-        """Write several segments in one job; ``segment_col`` names each row's segment."""
-        (
-            calls.select(*CALL_COLUMNS, F.col(segment_col).alias("segment"))
-            .hint("rebalance", "segment", "call_date")
-            .write.mode("append")
-            .partitionBy("segment", "call_date")
-            .parquet(self.calls_root)
-        )
-
     def write_rejects(self, rejects: DataFrame, segment: str) -> None:
         rejects.write.mode("errorifexists").parquet(self.reject_path(segment))
 
-    def write_rejects_by_segment(self, rejects: DataFrame, segment_col: str) -> None:
-        (
-            rejects.select(*REJECT_SCHEMA.fieldNames(), F.col(segment_col).alias("segment"))
-            .hint("rebalance", "segment")
-            .write.mode("append")
-            .partitionBy("segment")
-            .parquet(self.rejects_root)
-        )
+    def count_by(self, kind: str, segment: str, column: str) -> dict:
+        """Rows per value of ``column`` in one written segment (a bounded
+        result: the column is a date)."""
+        path = self.segment_path(segment) if kind == "calls" else self.reject_path(segment)
+        try:
+            df = self.spark.read.parquet(path)
+        except AnalysisException:
+            return {}
+        return {r[column]: r["n"] for r in df.groupBy(column).agg(F.count("*").alias("n")).collect()}
 
     def read_segments(self, segments: list[str]) -> DataFrame:
         if not segments:
@@ -198,27 +190,13 @@ class CallStore:
         paths = [self.reject_path(s) for s in segments]
         return self.spark.read.schema(REJECT_SCHEMA).option("basePath", self.rejects_root).parquet(*paths).select(*REJECT_SCHEMA.fieldNames())
 
-    def count_by_segment(self, kind: str, pattern: str) -> dict[str, int]:
-        """Rows per segment among the segments matching a glob ``pattern``.
-
-        Only the partition column is read, so the counts come from Parquet
-        footers. Missing folders (a day with no rows) simply do not appear.
-        """
-        root = self.calls_root if kind == "calls" else self.rejects_root
-        schema = T.StructType([T.StructField("segment", T.StringType(), True)])
-        try:
-            df = self.spark.read.schema(schema).option("basePath", root).parquet(f"{root}/segment={pattern}")
-            return {r["segment"]: r["n"] for r in df.groupBy("segment").agg(F.count("*").alias("n")).collect()}
-        except AnalysisException:
-            return {}
-
     def live_segments(self) -> tuple[bool, list[str]]:
         """(base still counts, segments of the current table) from the log."""
         use_base, segments = True, []
         for c in self._commits():
             if c["action"] == REPLACE:
                 use_base, segments = False, []
-            if c["segment"] is not None and c["records_loaded"] > 0:
+            if c["segment"] is not None and c["records_loaded"] > 0 and c["segment"] not in segments:
                 segments.append(c["segment"])
         return use_base, segments
 
@@ -240,5 +218,8 @@ class CallStore:
 
     def rejects(self) -> DataFrame:
         """Every quarantined reject of every finished load."""
-        commits = self._commits()
-        return self.read_rejects([c["segment"] for c in commits if c["segment"] is not None and c["records_rejected"] > 0])
+        segments = []
+        for c in self._commits():
+            if c["segment"] is not None and c["records_rejected"] > 0 and c["segment"] not in segments:
+                segments.append(c["segment"])
+        return self.read_rejects(segments)
