@@ -7,9 +7,15 @@ companion tables as Parquet, and returns the operator's whole result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialcast.llm.exact_dedup import DigestIndex
 from dialcast.llm.license_scan import scan_licenses
+from dialcast.llm.packing import pack_documents
+from dialcast.llm.quality import score_quality
+from dialcast.llm.token_cache import default_tokenizer
+from dialcast.llm.token_counts import count_tokens
+from dialcast.llm.toxicity import score_toxicity
 from dialcast.session import scratch_dir
 
 
@@ -17,6 +23,33 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return score_quality(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"))
+
+
+def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return score_toxicity(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"))
+
+
+def count_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return count_tokens(corpus_table(spark, base_dir, "documents"), default_tokenizer())
+
+
+def pack_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 4096, with a checksum of each piece."""
+    return packed_pieces(corpus_table(spark, base_dir, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    pieces = pack_documents(docs, default_tokenizer(), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def mark_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which copy stays."""
     path = scratch_dir(spark, "digest-index")

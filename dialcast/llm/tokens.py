@@ -61,6 +61,11 @@ _FOLDED_VALUES = _BYTE_VALUES[_FOLD]
 _powers: list[np.ndarray] = []
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Lower the bytes A-Z."""
+    return _FOLD[data]
+
+
 def _power_tables(length: int) -> list[np.ndarray]:
     """Powers of the odd hash base and of its inverse modulo 2**64."""
     if not _powers or len(_powers[0]) < length:
@@ -107,14 +112,14 @@ def _segments(data: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]
 
 
 def hash_tokens(
-    data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS, fold_case: bool = True
+    data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS, fold: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hash every token of consecutive texts.
 
     Returns the token hashes in text order and, per text, where its tokens
-    begin (one entry more than texts). ``fold_case`` lowers A-Z only.
+    begin (one entry more than texts). ``fold`` lowers A-Z first.
     """
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    values = _FOLDED_VALUES if fold else _BYTE_VALUES
     text_starts = offsets[:-1][np.diff(offsets) > 0]
     hashes, starts = [], []
     for begin, end in _segments(data, classes):
