@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from dialcast.llm.exact_dedup import DigestIndex
 from dialcast.llm.license_scan import scan_licenses
 from dialcast.llm.packing import pack_documents
+from dialcast.llm.pseudonyms import pseudonymise
 from dialcast.llm.quality import score_quality
 from dialcast.llm.token_cache import default_tokenizer
 from dialcast.llm.token_counts import count_tokens
 from dialcast.llm.toxicity import score_toxicity
+from dialcast.llm.url_filter import judge_pages
 from dialcast.session import scratch_dir
 
+#: Which parts of the web are allowed or blocked outright.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -60,3 +65,13 @@ def mark_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences named in every document."""
     return scan_licenses(corpus_table(spark, base_dir, "documents"))
+
+
+def pseudonymise_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal numbers replaced, under a key of this run."""
+    return pseudonymise(corpus_table(spark, base_dir, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which crawled pages may be used, by url rules and link graph."""
+    return judge_pages(corpus_table(spark, base_dir, "pages"), URL_RULES)
