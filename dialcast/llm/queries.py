@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialcast.llm.decontamination import find_contaminated
 from dialcast.llm.exact_dedup import DigestIndex
 from dialcast.llm.license_scan import scan_licenses
 from dialcast.llm.packing import pack_documents
@@ -75,3 +76,8 @@ def pseudonymise_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which crawled pages may be used, by url rules and link graph."""
     return judge_pages(corpus_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return find_contaminated(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))

@@ -142,6 +142,14 @@ def hash_tokens(
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
+def combine_runs(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Hash the ``size`` tokens from each place on, also across texts."""
+    combined = np.zeros(max(0, len(tokens) - size + 1), np.uint64)
+    for step in range(size if len(combined) else 0):
+        combined += tokens[step : len(tokens) - size + 1 + step] * np.uint64(_STEPS[step % 5] + 2 * (step // 5))
+    return mix(combined)
+
+
 def hash_windows(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` consecutive tokens inside each text.
 
@@ -151,14 +159,9 @@ def hash_windows(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
     counts = np.diff(bounds)
     short = np.flatnonzero((counts > 0) & (counts < size))
     rows = np.repeat(np.arange(len(counts)), counts)
-    if len(tokens) >= size:
-        combined = np.zeros(len(tokens) - size + 1, np.uint64)
-        for step in range(size):
-            combined += tokens[step : len(tokens) - size + 1 + step] * np.uint64(_STEPS[step % 5] + 2 * (step // 5))
-        whole = rows[: len(combined)] == rows[size - 1 :]
-        windows, owners = mix(combined[whole]), rows[: len(combined)][whole]
-    else:
-        windows, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    windows = combine_runs(tokens, size)
+    whole = rows[: len(windows)] == rows[len(tokens) - len(windows) :]
+    windows, owners = windows[whole], rows[: len(windows)][whole]
     if len(short):
         extra = []
         for row in short:
