@@ -8,7 +8,7 @@ network, never texts, and copies are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialcast.session import scratch_dir
@@ -68,3 +68,24 @@ class DigestIndex:
             F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("digest").alias("text_sha256"),
         )
+
+    def keep_new(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Add a batch and return its documents that stay, with all their columns.
+
+        Of rows that repeat both id and text, one stays.
+        """
+        key = "copy_key"
+        while key in docs.columns:
+            key += "_"
+
+        def keyed(digest: Column, doc_id: Column) -> Column:
+            return F.concat_ws(":", digest, doc_id.cast("long").cast("string")).alias(key)
+
+        staying = self.add(docs, id_column, text_column).where("kept")
+        digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
+        return (
+            docs.select("*", keyed(digest, F.col(id_column)))
+            .join(staying.select(keyed(F.col("text_sha256"), F.col("doc_id"))), key, "left_semi")
+            .dropDuplicates([key])
+            .drop(key)
+        )

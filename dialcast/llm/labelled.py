@@ -77,3 +77,14 @@ def score_texts(docs: DataFrame, weights: np.ndarray, score: Callable[[pa.Array,
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def keep_texts(docs: DataFrame, weights: np.ndarray, score: Callable[[pa.Array, np.ndarray], np.ndarray], threshold: float) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores ``threshold`` or more."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch.column(place), shared.value) >= threshold))
+
+    return docs.mapInArrow(kept, docs.schema)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dialcast.llm.labelled import EXAMPLES, score_texts, train_weights
+from dialcast.llm.labelled import EXAMPLES, keep_texts, score_texts, train_weights
 from dialcast.llm.linear import FollowTheRegularisedLeader, sigmoid
 from dialcast.llm.tokens import WORDS_AND_SYMBOLS, hash_tokens, hash_windows, text_blocks
 
@@ -62,7 +62,11 @@ def _score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return sigmoid(margins)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+#: Texts that score less are rejected.
+THRESHOLD = 0.3
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Score every text, learning from ``labels`` (doc_id, quality).
 
     Needs columns ``doc_id`` and ``text``. Returns one row per document:
@@ -72,3 +76,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     half. Rows with equal ids are scored one by one. No rows give no rows.
     """
     return score_texts(docs, train_weights(docs, labels, "quality", _fit), _score, threshold)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that ``score_quality`` predicts to be good, with all their columns."""
+    return keep_texts(docs, train_weights(docs, labels, "quality", _fit), _score, threshold)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dialcast.llm.decontamination import find_contaminated
 from dialcast.llm.exact_dedup import DigestIndex
 from dialcast.llm.license_scan import scan_licenses
+from dialcast.llm.ngram_join import join_similar
 from dialcast.llm.packing import pack_documents
 from dialcast.llm.pseudonyms import pseudonymise
 from dialcast.llm.quality import score_quality
@@ -58,9 +59,13 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def mark_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which copy stays."""
+    return new_digest_index(spark).add(corpus_table(spark, base_dir, "documents"))
+
+
+def new_digest_index(spark: SparkSession) -> DigestIndex:
+    """An empty index in the shared scratch folder."""
     path = scratch_dir(spark, "digest-index")
-    index = DigestIndex(spark, path.rsplit("/", 1)[1].replace("-", "_"), path)
-    return index.add(corpus_table(spark, base_dir, "documents"))
+    return DigestIndex(spark, path.rsplit("/", 1)[1].replace("-", "_"), path)
 
 
 def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +86,8 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return find_contaminated(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word 5-grams."""
+    return join_similar(corpus_table(spark, base_dir, "documents"))
