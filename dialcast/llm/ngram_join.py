@@ -6,10 +6,13 @@ matrix with its transpose. Sizes alone rule out nearly all of it:
 1. If two sets are similar, the rarest quarter of each must share an n-gram.
    So only these columns are shuffled, and documents that share one of them
    meet in a bucket named after the smallest of them.
-2. Inside a bucket, a document of whose n-grams less than three quarters occur
-   in another one is discarded. The overlaps of the rest are counted by matrix
+2. Rare n-grams that nobody shares bound a document's overlap with any other.
+   By this bound and the sizes, most documents have no possible partner in
+   their bucket and leave it. Only for the others are all n-grams fetched.
+3. A document of whose n-grams less than three quarters occur in another one of
+   the bucket is discarded. The overlaps of the rest are counted by matrix
    products over blocks of columns.
-3. A large bucket is cut into blocks of documents, and each pair of blocks is a
+4. A large bucket is cut into blocks of documents, and each pair of blocks is a
    task of its own.
 
 Equal sets are one node throughout, so copies of a text cost nothing here.
@@ -99,23 +102,40 @@ def _rare_grams(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataF
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name the documents that share an n-gram after the first; rows come in order of n-gram and node."""
-    last = np.zeros((3, 1), np.int64)
-    begun = False
+    """Name the documents that share an n-gram after the first, one row per n-gram and document.
+
+    Rows come in order of n-gram and node; what is alone with its n-gram goes.
+    """
+    leader, last, counted = np.zeros((3, 0), np.int64), np.zeros((3, 0), np.int64), False
     for batch in batches:
-        gram, node, n = rows = np.stack([c.to_numpy() for c in batch.columns])
-        if not len(gram):
-            continue
-        rows = np.concatenate([last if begun else rows[:, :1], rows], axis=1)
+        rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         fresh = np.ones(rows.shape[1], bool)
-        fresh[1:] = rows[0, 1:] != rows[0, :-1]
-        leader = rows[:, np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
-        last, begun = leader[:, -1:], True
-        other = leader[1] != rows[1]
-        bucket = np.concatenate([leader[1, other]] * 2)
-        members = np.concatenate([rows[1:, other], leader[1:, other]], axis=1)
-        found = np.unique(np.stack([bucket, *members]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["bucket", "node", "n"])
+        fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        fresh[: last.shape[1]] = False
+        if not fresh.any():
+            continue
+        rows = np.concatenate([leader, rows[:, fresh]], axis=1)
+        starts = np.ones(rows.shape[1], bool)
+        starts[1:] = rows[0, 1:] != rows[0, :-1]
+        run, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+        other = np.ones(rows.shape[1], bool)
+        other[first] = False
+        shared = np.unique(run[other])
+        leading = rows[:, first[shared[1:] if counted and shared[:1] == [0] else shared]]
+        counted = bool(len(shared)) and shared[-1] == run[-1] or (counted and run[-1] == 0)
+        bucket = np.concatenate([rows[1, first[run[other]]], leading[1]])
+        members = np.concatenate([rows[1:, other], leading[1:]], axis=1)
+        leader, last = rows[:, first[-1:]], rows[:, -1:]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), *map(pa.array, members)], ["bucket", "node", "n"])
+
+
+def possible(n: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by their sizes and by how many values they may share at most."""
+    union = percent * (n[:, None] + n[None, :])
+    may = (100 + percent) * np.minimum(common[:, None], common[None, :]) >= union
+    may &= 100 * np.minimum(n[:, None], n[None, :]) >= percent * np.maximum(n[:, None], n[None, :])
+    np.fill_diagonal(may, False)
+    return may.any(axis=1)
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -184,37 +204,49 @@ def _gram_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(sets, "node long, grams binary").dropDuplicates(["node"])
 
 
-def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Deal a bucket's documents to pairs of blocks; a small bucket is one pair."""
-    sizes = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("n").alias("grams"), F.min("n").alias("least"), F.max("n").alias("most")
-    )
-    parts = F.greatest(F.ceil(F.col("grams") / BLOCK_GRAMS), F.ceil(F.col("documents") / BLOCK_DOCUMENTS))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return (
-        members.join(sizes.where(f"documents > 2 OR 100 * least >= {percent} * most"), "bucket")
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Deal each bucket's documents to pairs of blocks (one if it is small), and drop those without a possible partner.
+
+    ``shared`` has a row for each n-gram among a document's rarest that others
+    have too; the document cannot share the rest of them with anyone.
+    """
+    scratch = scratch_dir(shared.sparkSession, "buckets")
+    shared.groupBy("bucket", "node", "n").agg(F.count(F.lit(1)).alias("grams")).write.parquet(f"{scratch}/members")
+    members = shared.sparkSession.read.parquet(f"{scratch}/members")
+    rarest = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
+    common = members.groupBy("node").agg((F.first("n") - F.first(rarest) + F.sum("grams")).alias("common"))
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("total"))
+    parts = F.greatest(F.ceil(F.col("total") / BLOCK_GRAMS), F.ceil(F.col("documents") / BLOCK_DOCUMENTS))
+    dealt = (
+        members.join(common, "node")
+        .join(sizes, "bucket")
         .withColumn("parts", parts)
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n", "common")
     )
 
+    def keep(table: pa.Table) -> pa.Table:
+        return table.select(["bucket", "low", "high", "node"]).filter(
+            pa.array(possible(table["n"].to_numpy(), table["common"].to_numpy(), percent))
+        )
+
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(keep, "bucket long, low long, high long, node long")
+
 
 def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between nodes that connect exactly what similar pairs connect."""
     spark = texts.sparkSession
-    scratch = scratch_dir(spark, "ngram-join")
+    path = scratch_dir(spark, "ngram-candidates")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
+    shared = (
         _rare_grams(texts, _count_grams(texts), percent)
         .repartition(partitions, "gram")
         .sortWithinPartitions("gram", "node")
         .mapInArrow(_buckets, "bucket long, node long, n long")
-        .distinct()
-        .write.parquet(f"{scratch}/members")
     )
-    _blocks(spark.read.parquet(f"{scratch}/members"), percent).write.parquet(f"{scratch}/blocks")
-    blocks = spark.read.parquet(f"{scratch}/blocks")
+    _candidates(shared, percent).write.parquet(path)
+    candidates = spark.read.parquet(path)
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
@@ -225,7 +257,7 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
         return pa.table({side: pa.array([int(nodes[order[pair[k]]]) for pair in found], pa.int64()) for k, side in enumerate("ab")})
 
     return (
-        blocks.join(_gram_sets(texts, blocks.select("node")), "node")
+        candidates.join(_gram_sets(texts, candidates.select("node")), "node")
         .groupBy("bucket", "low", "high")
         .applyInArrow(link, "a long, b long")
     )

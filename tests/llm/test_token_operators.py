@@ -34,8 +34,10 @@ def test_counts_equal_whole_text_encoding(spark, library):
     assert count_tokens(documents(spark, []), default_tokenizer()).collect() == []
 
 
-def test_frequent_pieces_come_first(spark):
-    assert frequent_pieces(documents(spark, ["a b a", None, "a b c"]).select("text").coalesce(1), 2) == [b"a", b"b"]
+def test_frequent_pieces_have_their_share(spark):
+    texts = documents(spark, ["a b a a", None, "a b c", "a"]).select("text").coalesce(1)
+    assert frequent_pieces(texts, 2) == [b"a"]
+    assert frequent_pieces(texts, 4) == [b"a", b"b"]
 
 
 @pytest.mark.parametrize("window", [64, 4096])
