@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 from dialcast.operators import customers, enrich, models, quality, reports, roster, sketches, synthetic, validation
 from dialcast.plans import etl, exports
 from dialcast.plans.store import CallStore
-from dialcast.schema import RECORD_FIELDS
+from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
 from dialcast.session import scratch_dir
 from dialcast.sources import payloads, rawjson, tables
 
 
 # -- shared inputs ------------------------------------------------------------
-def calls_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def calls_table(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """The curated calls of the folder's raw records (validated and enriched).
 
     Accepted records are unique per call id by construction (a later record
     with an accepted id is a duplicate), so enrichment skips its per-id
-    latest-start grouping here.
+    latest-start grouping here. With ``columns``, only those are returned, and
+    only the record fields they come from are shuffled.
     """
-    return enrich.enrich(validation.accepted_records(tables.raw_calls(spark, base_dir)), dedup=False)
+    fields = {field for column in columns or CALL_COLUMNS for field in CALL_COLUMN_FIELDS.get(column, (column,))}
+    accepted = validation.accepted_records(tables.raw_calls(spark, base_dir), fields=tuple(sorted(fields)))
+    unused = {f: F.lit(None).cast("string") for f in RECORD_FIELDS if f not in accepted.columns}
+    calls = enrich.enrich(accepted.withColumns(unused) if unused else accepted, dedup=False)
+    return calls.select(*columns) if columns else calls
 
 
 def _verdicts(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -86,148 +91,181 @@ def enrich_calls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transform_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.transform_summary(calls_table(spark, base_dir))
+    return enrich.transform_summary(calls_table(spark, base_dir, "is_amount_imputed"))
 
 
 def bucket_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.bucket_breakdown(calls_table(spark, base_dir))
+    return enrich.bucket_breakdown(calls_table(spark, base_dir, "duration_bucket"))
 
 
 # -- business reports -------------------------------------------------------------
 def connect_rate_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.connect_rate_by_language(calls_table(spark, base_dir))
+    return reports.connect_rate_by_language(calls_table(spark, base_dir, "call_outcome", "language"))
 
 
 def callback_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.callback_rate_by_hour(calls_table(spark, base_dir))
+    return reports.callback_rate_by_hour(calls_table(spark, base_dir, "call_hour", "call_outcome"))
 
 
 def duration_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duration_analysis(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "amount_promised", "duration_bucket", "is_amount_imputed"
+    )
+    return reports.duration_analysis(calls)
 
 
 def top_agents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_agents(calls_table(spark, base_dir))
+    return reports.top_agents(calls_table(spark, base_dir, "agent_id", "call_outcome"))
 
 
 def call_volume_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.call_volume_by_date(calls_table(spark, base_dir))
+    return reports.call_volume_by_date(calls_table(spark, base_dir, "call_date", "call_outcome"))
 
 
 def outcome_pivot_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.outcome_pivot_by_agent(calls_table(spark, base_dir))
+    return reports.outcome_pivot_by_agent(calls_table(spark, base_dir, "agent_id", "call_outcome"))
 
 
 def agent_daily_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.agent_daily_scorecard(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "amount_promised", "call_date", "call_duration_seconds", "call_outcome", "is_amount_imputed"
+    )
+    return reports.agent_daily_scorecard(calls)
 
 
 def hourly_outcome_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.hourly_outcome_matrix(calls_table(spark, base_dir))
+    return reports.hourly_outcome_matrix(calls_table(spark, base_dir, "call_hour", "call_outcome"))
 
 
 def language_daily_connect_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.language_daily_connect_trend(calls_table(spark, base_dir))
+    return reports.language_daily_connect_trend(calls_table(spark, base_dir, "call_date", "call_outcome", "language"))
 
 
 def volume_rollup_date_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.volume_rollup_date_language(calls_table(spark, base_dir))
+    return reports.volume_rollup_date_language(calls_table(spark, base_dir, "call_date", "call_outcome", "language"))
 
 
 def weekend_vs_weekday_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.weekend_vs_weekday_outcomes(calls_table(spark, base_dir))
+    return reports.weekend_vs_weekday_outcomes(calls_table(spark, base_dir, "call_outcome", "is_weekend"))
 
 
 def disposition_outcome_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.disposition_outcome_matrix(calls_table(spark, base_dir))
+    return reports.disposition_outcome_matrix(calls_table(spark, base_dir, "call_outcome", "disposition_code"))
 
 
 def promised_amount_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.promised_amount_by_date(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "amount_promised", "call_date", "is_amount_imputed"
+    )
+    return reports.promised_amount_by_date(calls)
 
 
 def daily_volume_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.daily_volume_moving_average(calls_table(spark, base_dir))
+    return reports.daily_volume_moving_average(calls_table(spark, base_dir, "call_date"))
 
 
 def agent_rank_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.agent_rank_by_language(calls_table(spark, base_dir))
+    return reports.agent_rank_by_language(calls_table(spark, base_dir, "agent_id", "call_outcome", "language"))
 
 
 def duration_stats_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duration_stats_by_agent(calls_table(spark, base_dir))
+    return reports.duration_stats_by_agent(calls_table(spark, base_dir, "agent_id", "call_duration_seconds"))
 
 
 def best_hour_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.best_hour_by_language(calls_table(spark, base_dir))
+    return reports.best_hour_by_language(calls_table(spark, base_dir, "call_hour", "call_outcome", "language"))
 
 
 def retry_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.retry_effectiveness(calls_table(spark, base_dir))
+    return reports.retry_effectiveness(calls_table(spark, base_dir, "call_outcome", "retry_flag"))
 
 
 # -- roster --------------------------------------------------------------------------
 def team_connect_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roster.team_connect_rate(calls_table(spark, base_dir), tables.agents(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "call_outcome"
+    )
+    return roster.team_connect_rate(calls, tables.agents(spark, base_dir))
 
 
 def agent_language_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roster.agent_language_mismatch(calls_table(spark, base_dir), tables.agents(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "language"
+    )
+    return roster.agent_language_mismatch(calls, tables.agents(spark, base_dir))
 
 
 def roster_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roster.roster_coverage(calls_table(spark, base_dir), tables.agents(spark, base_dir))
+    return roster.roster_coverage(calls_table(spark, base_dir, "agent_id", "call_date"), tables.agents(spark, base_dir))
 
 
 def calls_outside_employment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return roster.calls_outside_employment(calls_table(spark, base_dir), tables.agents(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "call_date"
+    )
+    return roster.calls_outside_employment(calls, tables.agents(spark, base_dir))
 
 
 # -- customers -------------------------------------------------------------------------
 def customer_contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_contact_history(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "amount_promised", "call_outcome", "customer_phone", "is_amount_imputed", "start_time_ist"
+    )
+    return customers.customer_contact_history(calls)
 
 
 def callback_followup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.callback_followup(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "call_id", "call_outcome", "customer_phone", "start_time_ist"
+    )
+    return customers.callback_followup(calls)
 
 
 def customer_call_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_call_sessions(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "call_outcome", "customer_phone", "start_time_ist"
+    )
+    return customers.customer_call_sessions(calls)
 
 
 def repeat_customer_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.repeat_customer_histogram(calls_table(spark, base_dir))
+    return customers.repeat_customer_histogram(calls_table(spark, base_dir, "customer_phone"))
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.top_customers(calls_table(spark, base_dir))
+    return customers.top_customers(calls_table(spark, base_dir, "call_outcome", "customer_phone"))
 
 
 # -- sketches and sampling ---------------------------------------------------------------
 def approx_distinct_customers_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_distinct_customers_by_agent(calls_table(spark, base_dir))
+    return sketches.approx_distinct_customers_by_agent(calls_table(spark, base_dir, "agent_id", "customer_phone"))
 
 
 def approx_amount_quantiles_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_amount_quantiles_by_language(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "amount_promised", "is_amount_imputed", "language"
+    )
+    return sketches.approx_amount_quantiles_by_language(calls)
 
 
 def approx_top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_top_customers(calls_table(spark, base_dir))
+    return sketches.approx_top_customers(calls_table(spark, base_dir, "customer_phone"))
 
 
 def sampled_qa_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.sampled_qa_calls(calls_table(spark, base_dir))
+    return sketches.sampled_qa_calls(calls_table(spark, base_dir, "agent_id", "call_date", "call_id", "call_outcome"))
 
 
 # -- models -------------------------------------------------------------------------------
 def connect_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.connect_propensity_model(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "call_date", "call_hour", "call_id", "call_outcome", "language", "retry_flag"
+    )
+    return models.connect_propensity_model(calls)
 
 
 def callback_outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.callback_outcome_forecast(calls_table(spark, base_dir))
+    return models.callback_outcome_forecast(calls_table(spark, base_dir, "call_date", "call_outcome", "language"))
 
 
 def propensity_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +278,7 @@ def propensity_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out check of the callback forecast against a flat recent mean."""
-    return models.forecast_backtest(calls_table(spark, base_dir))
+    return models.forecast_backtest(calls_table(spark, base_dir, "call_date", "call_outcome", "language"))
 
 
 # -- data quality ----------------------------------------------------------------------------
@@ -339,7 +377,10 @@ def write_raw_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.preview_calls(calls_table(spark, base_dir))
+    calls = calls_table(
+        spark, base_dir, "agent_id", "call_hour", "call_id", "call_outcome", "duration_bucket"
+    )
+    return exports.preview_calls(calls)
 
 
 def run_reports(spark: SparkSession, base_dir: str) -> DataFrame:

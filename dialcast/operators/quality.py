@@ -32,7 +32,10 @@ def field_profile(raw: DataFrame) -> DataFrame:
         .groupBy("field_name", "value")
         .agg(F.count("*").alias("n"))
     )
-    return per_value.groupBy("field_name").agg(
+    # A field without any record still has its row.
+    fields = raw.sparkSession.createDataFrame([(f,) for f in RECORD_FIELDS], "field_name string")
+    every = fields.select("field_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    return per_value.unionByName(every).groupBy("field_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("bigint").alias("empty_count"),
         F.count("value").alias("distinct_count"),

@@ -1,9 +1,8 @@
 """Reports that match calls to the agent roster.
 
-The roster is a fixed-size dimension (hundreds of agents, it does not grow
-with the call volume), so it is broadcast to every task after a size check;
-the calls are pre-aggregated per agent id before the match, so the join
-itself only sees one row per distinct agent id.
+The calls are pre-aggregated per agent id before the match, so the join only
+sees one row per distinct agent id; adaptive execution picks the join from the
+measured size of both sides.
 """
 
 from __future__ import annotations
@@ -13,24 +12,12 @@ from pyspark.sql import functions as F
 
 from dialcast.functions import pct_half_up
 
-# Largest roster (rows) that is shipped to every task as a broadcast.
-ROSTER_BROADCAST_ROWS = 1_000_000
-
-
-def _roster_side(agents: DataFrame, columns: list[str]) -> DataFrame:
-    """The roster projected to ``columns``; broadcast when its size is proven small."""
-    roster = agents.select(*columns)
-    if roster.count() <= ROSTER_BROADCAST_ROWS:
-        return F.broadcast(roster)
-    return roster
-
-
 def team_connect_rate(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Connect rate per roster team; calls of unknown agents form the null team."""
     per_agent = calls.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("total_calls"), F.count_if(F.col("call_outcome") == "connected").alias("connected")
     )
-    matched = per_agent.join(_roster_side(agents, ["agent_id", "team"]), "agent_id", "left")
+    matched = per_agent.join(agents.select("agent_id", "team"), "agent_id", "left")
     return (
         matched.groupBy("team")
         .agg(F.sum("total_calls").alias("total_calls"), F.sum("connected").alias("connected"))
@@ -41,7 +28,7 @@ def team_connect_rate(calls: DataFrame, agents: DataFrame) -> DataFrame:
 def agent_language_mismatch(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Per roster agent with calls: calls in a language the agent is not cleared for."""
     per_pair = calls.groupBy("agent_id", "language").agg(F.count(F.lit(1)).alias("n"))
-    matched = per_pair.join(_roster_side(agents, ["agent_id", "languages"]), "agent_id", "inner")
+    matched = per_pair.join(agents.select("agent_id", "languages"), "agent_id", "inner")
     cleared = F.coalesce(F.array_contains(F.col("languages"), F.col("language")), F.lit(False))
     return matched.groupBy("agent_id").agg(
         F.sum("n").alias("total_calls"),
@@ -54,7 +41,7 @@ def roster_coverage(calls: DataFrame, agents: DataFrame) -> DataFrame:
     per_agent = calls.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"), F.min("call_date").alias("first_call_date")
     )
-    unknown = per_agent.join(_roster_side(agents, ["agent_id"]), "agent_id", "left_anti")
+    unknown = per_agent.join(agents.select("agent_id"), "agent_id", "left_anti")
     return unknown.orderBy(F.desc("calls"), F.asc("agent_id"))
 
 
@@ -62,7 +49,7 @@ def calls_outside_employment(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Per roster agent: calls dated before the agent was hired or after the
     agent left, which points at mis-attributed calls or a stale roster."""
     per_day = calls.groupBy("agent_id", "call_date").agg(F.count("*").alias("n"))
-    matched = per_day.join(_roster_side(agents, ["agent_id", "hired_on", "left_on"]), "agent_id", "inner")
+    matched = per_day.join(agents.select("agent_id", "hired_on", "left_on"), "agent_id", "inner")
     before = F.col("call_date") < F.col("hired_on")
     after = F.col("left_on").isNotNull() & (F.col("call_date") > F.col("left_on"))
     return (

@@ -1,19 +1,14 @@
 """Bounded-error summaries and sampling for very large call logs.
 
 All of them aggregate map-side into fixed-size sketches (HyperLogLog,
-Greenwald-Khanna quantile summaries, Misra-Gries counters), so the shuffle
+Greenwald-Khanna quantile summaries, frequent-items counters), so the shuffle
 carries sketches, not calls, and a hot key never lands whole in one task.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dialcast.functions import draw
 
@@ -51,59 +46,17 @@ def approx_amount_quantiles_by_language(calls: DataFrame, accuracy: int = 10000)
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("customer_phone", T.StringType(), True), T.StructField("cnt", T.LongType(), False)]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` counters.
-
-    Emits the surviving (phone, reduced count) rows and one marker row with a
-    null phone carrying the amount subtracted from every counter.
-    """
+def approx_top_customers(calls: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Most-called phones from Spark's frequent-items sketch.
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            c = pdf["customer_phone"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        decrement = 0
-        if len(counts) > counters:
-            decrement = int(counts.iloc[counters])
-            counts = counts.iloc[:counters] - decrement
-            counts = counts[counts > 0]
-        out = pd.DataFrame({"customer_phone": counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64")})
-        marker = pd.DataFrame({"customer_phone": [None], "cnt": [decrement]})
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return summarize
-
-
-def approx_top_customers(calls: DataFrame, k: int = 100, epsilon: float = 0.0005) -> DataFrame:
-    """Most-called phones from mergeable Misra-Gries summaries.
-
-    Each partition keeps ceil(1/epsilon) counters. Summed over partitions, a
-    phone's counter undercounts by at most D, the sum of all per-partition
-    decrements, and D <= epsilon * N. ``est_calls`` = counter + D therefore
-    never falls below the true count and exceeds it by at most epsilon * N.
-    Only the bounded summaries are shuffled; the final top-k is a bounded
-    take-ordered.
+    The sketch keeps at most ``tracked`` phones whatever the number of
+    customers. Its counts may be too high, never too low, by a share of all
+    calls that shrinks with ``tracked`` (about 3.5 / 16384 at the default).
     """
-    counters = int(math.ceil(1.0 / epsilon))
-    summaries = calls.select("customer_phone").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("customer_phone").agg(F.sum("cnt").alias("cnt"))
-    top = merged.where(F.col("customer_phone").isNotNull()).orderBy(F.desc("cnt"), F.asc("customer_phone")).limit(k)
-    slack = merged.where(F.col("customer_phone").isNull())
-    both = top.unionByName(slack)
-    total_slack = F.sum(F.when(F.col("customer_phone").isNull(), F.col("cnt"))).over(Window.partitionBy())
+    top = calls.select(F.expr(f"approx_top_k(customer_phone, {int(k)}, {int(tracked)})").alias("top"))
     return (
-        both.withColumn("est_calls", (F.col("cnt") + F.coalesce(total_slack, F.lit(0))).cast("bigint"))
-        .where(F.col("customer_phone").isNotNull())
-        .select("customer_phone", "est_calls")
+        top.select(F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("customer_phone"), F.col("t.count").alias("est_calls"))
         .orderBy(F.desc("est_calls"), F.asc("customer_phone"))
     )
 

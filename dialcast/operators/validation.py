@@ -96,11 +96,15 @@ def judge(
     ``order`` must be unique per record and orderable (a column or a struct).
     """
     flagged = with_rule_flags(records, order)
-    firsts = first_accepted_order(flagged, accepted_ids).withColumnRenamed("call_id", "_key")
+    # The join key is derived from the id, so that both sides are shuffled for
+    # the join and adaptive execution can split an id with very many records.
+    firsts = first_accepted_order(flagged, accepted_ids).select(
+        F.concat(F.lit("i"), F.col("call_id")).alias("_key"), "_first_ok", "_seeded"
+    )
     # Records without an id would all hash to one join partition; each gets a
     # key of its own instead. Their verdict is missing_field whatever the join
     # finds, since that rule is checked first.
-    key = F.coalesce(F.col("call_id"), F.concat(F.lit("\u0000"), F.col(ORDER).cast("string")))
+    key = F.coalesce(F.concat(F.lit("i"), F.col("call_id")), F.concat(F.lit("o"), F.col(ORDER).cast("string")))
     joined = flagged.withColumn("_key", key).join(firsts, "_key", "left")
     earlier_accepted = F.coalesce(F.col("_seeded"), F.lit(False)) | (
         F.col("_first_ok").isNotNull() & (F.col(ORDER) > F.col("_first_ok"))
@@ -118,14 +122,15 @@ def accepted_records(
     order: Column | str = "seq",
     accepted_ids: DataFrame | None = None,
     carry: tuple[str, ...] = ("seq",),
+    fields: tuple[str, ...] = RECORD_FIELDS,
 ) -> DataFrame:
-    """The accepted records, unchanged: ``carry`` columns and the ten fields.
+    """The accepted records, unchanged: ``carry`` columns, call_id and ``fields``.
 
     Per call_id, the first valid record in ``order`` is the accepted one
     (later ones are duplicates). Ids listed in ``accepted_ids`` accept none.
     """
     flagged = with_rule_flags(records, order)
-    payload = [c for c in carry if c != "call_id"] + [f for f in RECORD_FIELDS if f != "call_id"]
+    payload = [c for c in carry if c != "call_id"] + [f for f in RECORD_FIELDS if f != "call_id" and f in fields]
     firsts = (
         flagged.where(~F.col(MISSING) & ~F.col(BAD))
         .groupBy("call_id")
@@ -133,7 +138,7 @@ def accepted_records(
     )
     if accepted_ids is not None:
         firsts = firsts.join(accepted_ids.select("call_id"), "call_id", "left_anti")
-    ordered = list(carry) + [f for f in RECORD_FIELDS if f not in carry]
+    ordered = list(carry) + [f for f in RECORD_FIELDS if f not in carry and (f == "call_id" or f in fields)]
     return firsts.select(*[F.col("call_id") if c == "call_id" else F.col(f"_r.{c}").alias(c) for c in ordered])
 
 

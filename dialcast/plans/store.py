@@ -77,8 +77,8 @@ class CallStore:
     def _stored_log(self) -> DataFrame | None:
         try:
             df = self.spark.read.schema(STORE_LOG_SCHEMA).parquet(self.log_path)
-            df.schema  # resolve the path now
-            return df
+            # A write that was stopped leaves the folder without a finished file.
+            return df if df.inputFiles() else None
         except AnalysisException:
             return None
 

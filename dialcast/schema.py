@@ -124,3 +124,15 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType(), True),
     ]
 )
+
+#: Record fields that a curated column is made from, where it is not the field of its name.
+CALL_COLUMN_FIELDS = {
+    "start_time_ist": ("start_time",),
+    "end_time_ist": ("end_time",),
+    "call_duration_seconds": ("start_time", "end_time"),
+    "duration_bucket": ("start_time", "end_time"),
+    "call_hour": ("start_time",),
+    "call_date": ("start_time",),
+    "is_weekend": ("start_time",),
+    "is_amount_imputed": ("amount_promised",),
+}

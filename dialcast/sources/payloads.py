@@ -20,7 +20,8 @@ _CORRUPT = "_corrupt_line"
 _PARSE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS] + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
 
 # A JSON number token.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -30,18 +31,33 @@ def _strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
+def _is_complete(text: Column) -> Column:
+    """True when a text is one JSON value and nothing else: as the first item
+    of an array it leaves exactly the second one behind it."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "end"), F.lit(False))
+
+
+def _top_level(text: Column) -> Column:
+    """The line without objects inside its object, down to a few levels."""
+    for _ in range(3):
+        text = F.regexp_replace(text, r"(?<=[:\[,]\s{0,9})\{[^{}]*\}", "null")
+    return text
+
+
 def _as_written(field: str, parsed: Column, text: Column) -> Column:
     """The field's text, keeping a number token exactly as written.
 
     The JSON parser renders numbers canonically (1e9 becomes 1.0E9). When the
     parsed value is numeric, the token after the field's key is taken from
-    the line itself, provided it denotes the same number.
+    the line's top level, provided it denotes the same number.
     """
-    token = F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
+    token = F.regexp_extract(_top_level(text), r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
     numeric = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z")
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
+    too_large = parsed.isin('"Infinity"', '"-Infinity"') & (token != "")
     # The line is searched only for values that look like rendered numbers.
-    return F.when(numeric, F.when(same, token).otherwise(parsed)).otherwise(parsed)
+    return F.when(numeric, F.when(same, token).otherwise(parsed)).when(too_large, token).otherwise(parsed)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -54,6 +70,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.col("_p").isNull()
         | F.col(f"_p.{_CORRUPT}").isNotNull()
         | ~(F.col("_text").startswith("{") & F.col("_text").endswith("}"))
+        | ~_is_complete(F.col("_text"))
     )
     fields = [
         F.when(~F.col("_is_corrupt"), _as_written(f, F.col(f"_p.{f}"), F.col("_text"))).alias(f) for f in RECORD_FIELDS

@@ -22,8 +22,8 @@ def test_columns_in_order(spark):
     "seconds, bucket", [(-60, "short"), (30, "short"), (59, "short"), (60, "medium"), (120, "medium"), (300, "medium"), (301, "long"), (600, "long")]
 )
 def test_duration_bucket(spark, seconds, bucket):
-    end = dt.datetime(2024, 6, 15, 10) + dt.timedelta(seconds=seconds)
-    row = enriched(spark, [record(1, end_time=end.strftime("%Y-%m-%dT%H:%M:%S"))])["CALL_0001"]
+    end = dt.datetime(2025, 3, 11, 4, 40, 25) + dt.timedelta(seconds=seconds)
+    row = enriched(spark, [record(1, end_time=end.strftime("%Y-%m-%dT%H:%M:%S"))])["CALL_700000000017"]
     assert row["call_duration_seconds"] == seconds
     assert row["duration_bucket"] == bucket
 
@@ -45,7 +45,7 @@ def test_duration_bucket(spark, seconds, bucket):
     ],
 )
 def test_amount_imputation(spark, text, amount, imputed):
-    row = enriched(spark, [record(1, amount_promised=text)])["CALL_0001"]
+    row = enriched(spark, [record(1, amount_promised=text)])["CALL_700000000017"]
     assert row["amount_promised"] == amount
     assert row["is_amount_imputed"] is imputed
 
@@ -56,7 +56,7 @@ def test_amount_imputation(spark, text, amount, imputed):
      ("false", False), ("no", False), ("0", False), ("F", False), ("", None), ("maybe", None)],
 )
 def test_retry_flag(spark, text, flag):
-    assert enriched(spark, [record(1, retry_flag=text)])["CALL_0001"]["retry_flag"] is flag
+    assert enriched(spark, [record(1, retry_flag=text)])["CALL_700000000017"]["retry_flag"] is flag
 
 
 def test_local_day_boundary(spark):
@@ -75,7 +75,7 @@ def test_session_zone_does_not_change_local_times(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         rows = [record(1, start_time="2024-03-09T21:00:00", end_time="2024-03-09T21:30:00")]
-        row = enriched(spark, rows)["CALL_0001"]
+        row = enriched(spark, rows)["CALL_700000000017"]
         exported = encode_for_export(enrich(accepted_records(frame(spark, rows)))).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
@@ -94,6 +94,6 @@ def test_other_zone_is_a_parameter(spark):
 def test_export_encoding(spark):
     calls = enrich(accepted_records(frame(spark, [record(1, retry_flag="maybe")])))
     row = encode_for_export(calls).first()
-    assert row["start_time_ist"] == "2024-06-15 15:30:00+05:30"
-    assert row["end_time_ist"] == "2024-06-15 15:35:00+05:30"
-    assert (row["retry_flag"], row["is_weekend"], row["is_amount_imputed"]) == (None, 1, 0)
+    assert row["start_time_ist"] == "2025-03-11 10:10:25+05:30"
+    assert row["end_time_ist"] == "2025-03-11 10:13:00+05:30"
+    assert (row["retry_flag"], row["is_weekend"], row["is_amount_imputed"]) == (None, 0, 0)

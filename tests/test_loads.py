@@ -130,3 +130,16 @@ def test_csv_and_json_round_trips_keep_text(spark, tmp_root):
     back = exports.export_calls_csv(spark, calls, tmp_root + "/csv")
     assert back.first()["call_id"] == ' CALL,"1"\n'
     assert back.first()["agent_id"] == ""
+
+
+def test_log_is_seeded_again_after_a_stop_while_it_was_written(spark, sf001, tmp_root):
+    from pathlib import Path
+
+    from dialcast.plans.store import CallStore
+    from dialcast.sources import tables
+
+    (Path(tmp_root) / "ingestion_log" / "_temporary" / "0").mkdir(parents=True)
+    earlier = tables.ingestion_log(spark, sf001)
+    store = CallStore(spark, tmp_root, seed_log=earlier)
+    store.ensure_tables()
+    assert store.ingestion_log().count() == earlier.count() > 0

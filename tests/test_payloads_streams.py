@@ -111,29 +111,41 @@ def test_stream_ingest_with_restart_equals_batch(spark, sf001, tmp_root):
     assert RAW_SCHEMA.fieldNames() == RAW_VERDICT_SCHEMA.fieldNames()[:-1]
 
 
+def test_lines_must_be_one_strict_json_object(spark):
+    bad = [
+        '{"call_id":"a"}{"call_id":"b"}',
+        '{"call_id":"a"} x}',
+        "{'call_id':'a'}",
+        '{"amount_promised":NaN}',
+        '{"call_id":"a"}]}',
+        '{"call_id":"a"},{"call_id":"b"}',
+    ]
+    assert all(r["is_corrupt"] and r["call_id"] is None for r in parse_payloads(payload_frame(spark, bad)).collect())
+    good = ['{"meta":{"amount_promised":1.0},"amount_promised":1.00}', '{"amount_promised":1E400}', "{}"]
+    rows = parse_payloads(payload_frame(spark, good)).orderBy("line_no").collect()
+    assert [r["amount_promised"] for r in rows] == ["1.00", "1E400", None] and not any(r["is_corrupt"] for r in rows)
+
+
 def test_read_json_array_keeps_order_and_text(spark, tmp_root):
     from dialcast.operators.validation import judge
     from dialcast.sources.rawjson import read_json_array
 
-    # Made-up hand-off file: a JSON array of records with absent keys, nulls,
-    # a number amount and a boolean flag, like the original generator wrote.
+    # Made-up hand-off file: the second record lacks its agent, the third repeats the first one's id.
     text = """[
-      {"call_id": "CALL_0002", "agent_id": "AGT_001", "customer_phone": "9876543210",
-       "start_time": "2024-06-15T10:00:00", "end_time": "2024-06-15T10:05:00", "call_outcome": "connected",
-       "language": "English", "disposition_code": "D01", "amount_promised": 5000.0, "retry_flag": true},
-      {"call_id": "CALL_0002", "customer_phone": "9876543210", "start_time": "NOT-A-DATE",
-       "end_time": "2024-06-15T10:05:00", "call_outcome": "connected", "language": "English",
-       "disposition_code": "D01", "amount_promised": null, "retry_flag": false},
-      {"call_id": "CALL_0002", "agent_id": "AGT_001", "customer_phone": "9876543210",
-       "start_time": "2024-06-15T10:00:00", "end_time": "2024-06-15T10:05:00", "call_outcome": "connected",
-       "language": "English", "disposition_code": "D01", "retry_flag": true}
+      {"retry_flag": false, "amount_promised": 80.25, "disposition_code": "D11", "language": "Hindi",
+       "call_outcome": "dropped", "start_time": "2025-04-02T06:15:09", "end_time": "2025-04-02T06:15:40",
+       "customer_phone": "8123400567", "agent_id": "AGT_0312", "call_id": "CALL_730000000411"},
+      {"call_id": "CALL_730000000412", "customer_phone": "8123400568", "language": "Hindi", "amount_promised": null},
+      {"call_id": "CALL_730000000411", "agent_id": "AGT_0044", "customer_phone": "8123400999", "language": "Marathi",
+       "call_outcome": "no_answer", "start_time": "2025-04-03T01:00:00", "end_time": "2025-04-03T01:00:05",
+       "disposition_code": "D02"}
     ]"""
     path = Path(tmp_root) / "batch.json"
     path.write_text(text)
     raw = read_json_array(spark, str(path))
     rows = raw.orderBy("seq").collect()
     assert [r["seq"] for r in rows] == [0, 1, 2]
-    assert rows[0]["amount_promised"] == "5000.0" and rows[0]["retry_flag"] == "true"
+    assert rows[0]["amount_promised"] == "80.25" and rows[0]["retry_flag"] == "false"
     assert rows[1]["agent_id"] is None and rows[1]["amount_promised"] is None
     verdicts = {r["seq"]: r["reason"] for r in judge(raw).collect()}
     assert verdicts == {0: None, 1: "missing_field", 2: "duplicate"}

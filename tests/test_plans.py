@@ -1,8 +1,12 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialcast import jobs
+from dialcast.operators.validation import judge
+from dialcast.schema import RECORD_FIELDS
+from tests.records import BASE
 
 # Jobs that only read (no writes happen while planning them).
 READ_ONLY = [
@@ -60,3 +64,34 @@ def test_sampling_limits_groups_before_the_shuffle(spark, sf001):
 
 def test_roster_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(jobs.team_connect_rate(spark, sf001))
+
+
+def test_reports_shuffle_only_their_columns(spark, sf001):
+    plan = jobs.connect_rate_by_language(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "min(struct" in line]
+    assert aggregates and not any("agent_id" in line or "amount_promised" in line for line in aggregates)
+
+
+def test_verdict_join_splits_an_id_with_very_many_records(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        ids = spark.range(0, 40_000, 1, 8)
+        hot = ids.select(
+            F.col("id").alias("seq"),
+            *[F.lit(BASE[f]).alias(f) for f in RECORD_FIELDS if f != "call_id"],
+            F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("call_id"),
+        )
+        verdicts = judge(hot)
+        verdicts.collect()
+        assert "skew=true" in verdicts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

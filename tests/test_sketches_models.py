@@ -32,12 +32,14 @@ def test_approx_top_customers_bounds(spark, calls):
             assert phone in got
 
 
-def test_misra_gries_with_tiny_summaries_still_bounds(spark, calls):
+def test_top_customers_bounds_hold_with_more_phones_than_tracked(spark, calls):
     exact = Counter(r["customer_phone"] for r in calls.select("customer_phone").collect())
-    n = sum(exact.values())
-    got = sketches.approx_top_customers(calls.repartition(16), k=10, epsilon=0.05).collect()
+    n, tracked = sum(exact.values()), 100
+    assert len(exact) > 5 * tracked
+    got = sketches.approx_top_customers(calls.repartition(16), k=10, tracked=tracked).collect()
+    assert got
     for r in got:
-        assert exact[r["customer_phone"]] <= r["est_calls"] <= exact[r["customer_phone"]] + 0.05 * n
+        assert exact[r["customer_phone"]] <= r["est_calls"] <= exact[r["customer_phone"]] + 3.5 / 128 * n
 
 
 def test_approx_distinct_within_five_percent(spark, calls):

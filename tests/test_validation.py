@@ -19,7 +19,7 @@ def test_missing_required_field(spark):
 
 
 def test_seen_id_is_duplicate(spark):
-    seen = spark.createDataFrame([("CALL_0001",)], "call_id string")
+    seen = spark.createDataFrame([("CALL_700000000017",)], "call_id string")
     assert verdicts(spark, [record(1)], accepted_ids=seen) == {1: "duplicate"}
 
 
@@ -60,17 +60,17 @@ def test_arrival_order_not_row_order(spark):
         ("2024-6-5T1:2:3", True),
         ("2024-06-05t01:02:03", True),
         ("2024-02-29T23:59:59", True),
-        ("2024-06-15T10:00:00Z", False),
-        ("2024-06-15T10:00:00.5", False),
-        ("2024-06-15 10:00:00", False),
+        ("2025-03-11T10:00:00Z", False),
+        ("2025-03-11T10:00:00.5", False),
+        ("2025-03-11 10:00:00", False),
         ("2025-02-30T10:00:00", False),
         ("2025-13-01T09:00:00", False),
         ("2025-01-01T24:00:00", False),
         ("2025-01-01T00:00:60", False),
         ("0000-01-01T00:00:00", False),
-        ("2024-06-15", False),
-        (" 2024-06-15T10:00:00", False),
-        ("2024-06-15T10:00:00\n", False),
+        ("2025-03-11", False),
+        (" 2025-03-11T10:00:00", False),
+        ("2025-03-11T10:00:00\n", False),
         ("２０２４-06-15T10:00:00", False),
         ("", False),
     ],
@@ -96,7 +96,7 @@ def test_empty_text_counts_as_present(spark):
 
 
 def test_ids_compare_exactly(spark):
-    rows = [record(1), record(2, call_id="CALL_0001 "), record(3, call_id="call_0001")]
+    rows = [record(1), record(2, call_id="CALL_700000000017 "), record(3, call_id="call_700000000017")]
     assert verdicts(spark, rows) == {1: None, 2: None, 3: None}
 
 
@@ -110,24 +110,24 @@ def test_accepted_records_are_unchanged_and_unique(spark):
     rows = [record(1, start_time="bad"), record(2, agent_id=" x "), record(3)]
     out = accepted_records(frame(spark, rows)).collect()
     assert len(out) == 1
-    assert out[0]["seq"] == 2 and out[0]["agent_id"] == " x " and out[0]["amount_promised"] == "5000.0"
+    assert out[0]["seq"] == 2 and out[0]["agent_id"] == " x " and out[0]["amount_promised"] == "1275.5"
 
 
 def test_accepted_records_respect_seeded_ids(spark):
-    seen = spark.createDataFrame([("CALL_0001",)], "call_id string")
+    seen = spark.createDataFrame([("CALL_700000000017",)], "call_id string")
     assert accepted_records(frame(spark, [record(1)]), accepted_ids=seen).count() == 0
 
 
 def test_dedup_latest_keeps_latest_start_then_lowest_seq(spark):
     rows = [
-        record(5, start_time="2024-06-15T10:00:00"),
-        record(6, start_time="2024-06-15T11:00:00"),
-        record(7, start_time="2024-06-15T11:00:00"),
+        record(5, start_time="2025-03-11T10:00:00"),
+        record(6, start_time="2025-03-11T11:00:00"),
+        record(7, start_time="2025-03-11T11:00:00"),
         record(8, start_time="2024-06-16T11:00:00", language="x"),
         record(9, call_id="B"),
     ]
     got = {r["call_id"]: r["seq"] for r in dedup_latest(frame(spark, rows)).collect()}
-    assert got == {"CALL_0001": 6, "B": 9}
+    assert got == {"CALL_700000000017": 6, "B": 9}
 
 
 def test_verdicts_do_not_depend_on_partitioning(spark, sf001):
