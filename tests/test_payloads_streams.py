@@ -10,7 +10,7 @@ from dialcast.jobs import calls_table
 from dialcast.operators.validation import judge
 from dialcast.schema import PAYLOAD_SCHEMA, RAW_SCHEMA
 from dialcast.sources.payloads import judge_payload_lines, parse_payloads
-from dialcast.streaming.calls import CallStream, RAW_VERDICT_SCHEMA, judge_landed_lines, landed_lines
+from dialcast.streaming.calls import PAYLOAD_VERDICT_SCHEMA, RAW_VERDICT_SCHEMA, CallStream, landed_lines, start_json_landing
 from dialcast.sources import tables
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
@@ -67,17 +67,10 @@ def test_landed_lines_stream_numbers_lines(spark, tmp_root):
         path.write_text("".join(line + "\n" for line in lines))
         stamp = when.replace(tzinfo=dt.timezone.utc).timestamp()
         os.utime(path, (stamp, stamp))
-    out = f"{tmp_root}/out"
-    query = (
-        judge_landed_lines(landed_lines(spark, str(landing)))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{tmp_root}/ck")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    got = sorted((r["source_file"], r["line_no"], r["reason"] or "", r["received_at"]) for r in spark.read.parquet(out).collect())
+    stream = CallStream(spark, f"{tmp_root}/out")
+    start_json_landing(stream, landed_lines(spark, str(landing))).awaitTermination()
+    verdicts = stream.verdicts(PAYLOAD_VERDICT_SCHEMA).collect()
+    got = sorted((r["source_file"], r["line_no"], r["reason"] or "", r["received_at"]) for r in verdicts)
     assert [g[:3] for g in got] == [
         ("x/a.jsonl", 1, ""),
         ("x/a.jsonl", 1, "duplicate"),
@@ -98,12 +91,14 @@ def test_stream_ingest_with_restart_equals_batch(spark, sf001, tmp_root):
     landing = f"{tmp_root}/landing"
     cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
     stream = CallStream(spark, f"{tmp_root}/out")
-    for i, part in enumerate([raw.where(F.col("seq") <= cut), raw.where(F.col("seq") > cut)]):
-        part.orderBy("seq").coalesce(1).write.parquet(f"{landing}/part-{i}")
-        for f in Path(f"{landing}/part-{i}").glob("*.parquet"):
-            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    for part in (raw.where(F.col("seq") <= cut), raw.where(F.col("seq") > cut)):
+        part.write.mode("append").parquet(landing)
         stream.judge_raw(stream.raw_source(landing)).awaitTermination()
-        stream.load_calls(RAW_VERDICT_SCHEMA).awaitTermination()
+    # As if the run had stopped before the second micro-batch was marked as done: it is repeated.
+    for name in ("1", ".1.crc"):
+        (Path(tmp_root) / "out" / "_checkpoints" / "verdicts" / "commits" / name).unlink()
+    stream.judge_raw(stream.raw_source(landing)).awaitTermination()
+    stream.load_calls(RAW_VERDICT_SCHEMA).awaitTermination()
     batch_verdicts = sorted(map(tuple, judge(raw).collect()), key=str)
     stream_verdicts = sorted(map(tuple, stream.verdicts(RAW_VERDICT_SCHEMA).select("seq", "call_id", "reason").collect()), key=str)
     assert stream_verdicts == batch_verdicts
@@ -138,7 +133,7 @@ def test_read_json_array_keeps_order_and_text(spark, tmp_root):
       {"call_id": "CALL_730000000412", "customer_phone": "8123400568", "language": "Hindi", "amount_promised": null},
       {"call_id": "CALL_730000000411", "agent_id": "AGT_0044", "customer_phone": "8123400999", "language": "Marathi",
        "call_outcome": "no_answer", "start_time": "2025-04-03T01:00:00", "end_time": "2025-04-03T01:00:05",
-       "disposition_code": "D02"}
+       "disposition_code": "D02", "retry_flag": "no"}
     ]"""
     path = Path(tmp_root) / "batch.json"
     path.write_text(text)
