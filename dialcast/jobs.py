@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialcast.operators import customers, enrich, models, quality, reports, roster, sketches, synthetic, validation
-from dialcast.plans import etl, exports
+from dialcast.plans import etl, exports, summary
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
 from dialcast.session import scratch_dir
@@ -56,8 +56,11 @@ def ingest_calls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected raw record with its reason (UNKNOWN for a null id)."""
-    return validation.rejected_records(_verdicts(spark, base_dir))
+    """Every rejected raw record with its reason (UNKNOWN for a null id), written and read back."""
+    rejects = validation.rejected_records(_verdicts(spark, base_dir))
+    path = scratch_dir(spark, "rejects")
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def accepted_calls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -345,11 +348,14 @@ def table_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_calls_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reload into date partitions twice (a rerun) and read the table back."""
-    store = _store(spark, base_dir, "bydate")
-    raw = tables.raw_calls(spark, base_dir)
-    etl.run_call_etl(store, raw)
-    return etl.run_call_etl(store, raw)
+    """Load the calls into date partitions and read the table back."""
+    return etl.run_call_etl(_store(spark, base_dir, "bydate"), tables.raw_calls(spark, base_dir))
+
+
+def load_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, save the five reports, and return the run's counts."""
+    log = tables.ingestion_log(spark, base_dir)
+    return summary.load_and_report(spark, tables.raw_calls(spark, base_dir), scratch_dir(spark, "run"), log)
 
 
 def incremental_call_merge(spark: SparkSession, base_dir: str) -> DataFrame:

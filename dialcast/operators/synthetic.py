@@ -78,12 +78,14 @@ def generate_calls(
 def records_from_calls(calls: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Clean raw records (``id`` plus the ten text fields) from curated calls:
     local times go back to UTC text, amounts and flags back to text. ``id``
-    is unique and below 2**54 (partition index and row position)."""
+    is the call's own number, so it does not depend on how the calls are
+    partitioned."""
     def to_utc(c: str) -> Column:
         return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(c))
 
+    number = F.regexp_extract("call_id", r"([0-9]{1,15})\z", 1).try_cast("bigint")
     return calls.select(
-        F.monotonically_increasing_id().alias("id"),
+        F.coalesce(number, F.shiftrightunsigned(F.xxhash64("call_id"), 10)).alias("id"),
         "call_id",
         "agent_id",
         "customer_phone",

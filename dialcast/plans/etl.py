@@ -19,7 +19,6 @@ from dialcast.functions import to_local
 from dialcast.operators.enrich import bucket_breakdown, enrich, transform_summary
 from dialcast.operators.validation import (
     accepted_records,
-    ingest_summary,
     judge,
     reject_breakdown,
     rejected_records,
@@ -168,15 +167,3 @@ def daily_incremental_load(
     """Load every pending receipt day and return the per-day log."""
     stage_daily_load(store, raw, zone, run_dates).commit()
     return store.daily_log().orderBy("run_date")
-
-
-def run_summary_frames(raw: DataFrame) -> dict[str, DataFrame]:
-    """The summaries of a run computed straight from raw records."""
-    verdicts = judge(raw)
-    calls = enrich(accepted_records(raw), dedup=False)
-    return {
-        "ingest": ingest_summary(verdicts),
-        "rejects": reject_breakdown(rejected_records(verdicts)),
-        "transform": transform_summary(calls),
-        "buckets": bucket_breakdown(calls),
-    }

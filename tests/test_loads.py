@@ -143,3 +143,32 @@ def test_log_is_seeded_again_after_a_stop_while_it_was_written(spark, sf001, tmp
     store = CallStore(spark, tmp_root, seed_log=earlier)
     store.ensure_tables()
     assert store.ingestion_log().count() == earlier.count() > 0
+
+
+def test_load_and_report_summary_and_rerun(spark, sf001, tmp_root):
+    from dialcast import jobs
+    from dialcast.plans.store import CallStore
+    from dialcast.plans.summary import load_and_report
+    from dialcast.sources import tables
+
+    raw = tables.raw_calls(spark, sf001)
+    first = sorted(map(tuple, load_and_report(spark, raw, tmp_root).collect()))
+    assert first == sorted(map(tuple, load_and_report(spark, raw, tmp_root).collect()))
+    assert CallStore(spark, tmp_root).ingestion_log().count() == 2
+    got = {(section, item): value for section, item, value in first}
+    for item, value in jobs.ingest_summary(spark, sf001).first().asDict().items():
+        assert got["ingest", item] == value
+    assert {i: v for (s, i), v in got.items() if s == "rejects"} == dict(map(tuple, jobs.reject_breakdown(spark, sf001).collect()))
+    assert {i: v for (s, i), v in got.items() if s == "buckets"} == dict(map(tuple, jobs.bucket_breakdown(spark, sf001).collect()))
+    assert sum(s == "reports" for s, _ in got) == 5
+    empty = {(s, i): v for s, i, v in load_and_report(spark, raw.limit(0), tmp_root).collect()}
+    assert set(empty.values()) == {0} and not {"rejects", "buckets"} & {s for s, _ in empty}
+
+
+def test_generated_faults_do_not_depend_on_partitions(spark, sf001):
+    from dialcast.operators.synthetic import inject_faults, records_from_calls
+    from dialcast.sources import tables
+
+    calls = tables.loaded_calls(spark, sf001)
+    one, other = (sorted(map(str, inject_faults(records_from_calls(c)).collect())) for c in (calls, calls.repartition(7)))
+    assert one == other

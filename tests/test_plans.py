@@ -10,7 +10,7 @@ from tests.records import BASE
 
 # Jobs that only read (no writes happen while planning them).
 READ_ONLY = [
-    "ingest_calls", "reject_log", "accepted_calls", "validate_against_loaded", "dedup_latest", "ingest_summary",
+    "ingest_calls", "accepted_calls", "validate_against_loaded", "dedup_latest", "ingest_summary",
     "reject_breakdown", "enrich_calls", "transform_summary", "bucket_breakdown", "connect_rate_by_language",
     "callback_rate_by_hour", "duration_analysis", "top_agents", "call_volume_by_date", "outcome_pivot_by_agent",
     "agent_daily_scorecard", "hourly_outcome_matrix", "language_daily_connect_trend", "volume_rollup_date_language",
