@@ -12,19 +12,21 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialcast.llm.token_cache import LONGEST_KEPT, PieceCache, read_definition, texts_as_bytes, worker_cache
+from dialcast.session import scratch_dir
 
-#: Entries of the broadcast table: at most 64 bytes each, so 4 MB of text.
-FREQUENT_PIECES = 1 << 16
+#: Entries of the broadcast table: at most 64 bytes each, so 8 MB of text.
+FREQUENT_PIECES = 1 << 17
 #: Distinct pieces that a task counts at once while it looks for frequent ones.
 COUNTED_AT_ONCE = 1 << 20
 
 
 def frequent_pieces(texts: DataFrame, size: int = FREQUENT_PIECES) -> list[bytes]:
-    """The most frequent white-space separated pieces over all of ``texts``.
+    """White-space separated pieces that are at least one in ``size`` over all of ``texts``.
 
     Each task counts its own texts and hands on a summary of at most ``size``
     pieces that it saw more than once; when its counter is full, the rarer half of it is forgotten.
@@ -42,9 +44,13 @@ def frequent_pieces(texts: DataFrame, size: int = FREQUENT_PIECES) -> list[bytes
             [pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
         )
 
-    summary = texts.mapInArrow(summarise, "piece binary, n long")
-    top = summary.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
-    return [bytes(row.piece) for row in top.select("piece").collect()]
+    spark, path = texts.sparkSession, scratch_dir(texts.sparkSession, "frequent-pieces")
+    counts = texts.mapInArrow(summarise, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # No more than ``size`` pieces can each have such a share of the total.
+    return sorted(bytes(row.piece) for row in counts.where(F.col("n") * size >= total).select("piece").collect())
 
 
 def count_tokens(
@@ -65,18 +71,17 @@ def count_tokens(
     definition = read_definition(tokenizer_path)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     lengths = PieceCache(definition, len)
-    table = {piece: lengths[piece] for piece in frequent_pieces(texts.select("text"))}
+    frequent = frequent_pieces(texts.select("text"))
+    table = {piece: lengths[piece] for piece in frequent}
     shared = spark.sparkContext.broadcast((uuid.uuid4().hex, definition, table))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, definition, table = shared.value
         length = worker_cache(key, lambda: PieceCache(definition, len, fixed=table)).__getitem__
         for batch in batches:
-            sizes, tokens = [], []
-            for text in texts_as_bytes(batch.column(1)):
-                sizes.append(len(text))
-                tokens.append(sum(map(length, text.split())))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())]
+            sizes = pc.coalesce(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
+            tokens = [sum(map(length, text.split())) for text in texts_as_bytes(batch.column(1))]
+            columns = [batch.column(0), sizes, pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     counted = texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
