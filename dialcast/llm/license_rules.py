@@ -3,7 +3,7 @@
 One rule per line: label | confidence | keyword | regular expression.
 Expressions run on text in lower case whose words are separated by single
 spaces ("GPL-3.0" reads "gpl 3 0") and match whole words. The keyword must
-occur in a text before its expression is tried. Earlier rules win.
+start a word of a text before its expression is tried. Earlier rules win.
 """
 
 RULES = r"""
@@ -119,7 +119,7 @@ bsd-2 | 0.9 | freebsd license | freebsd license
 bsd-3 | 0.9 | bsd license | (new|revised|modified) bsd license
 bsd-2 | 0.9 | bsd 2 clause | bsd 2 clause( license)?
 bsd-3 | 0.9 | bsd 3 clause | bsd 3 clause( license)?
-bsd | 0.8 | bsd license | (under )?(the |a )?bsd licen[cs]e
+bsd | 0.8 | bsd licen | (under )?(the |a )?bsd licen[cs]e
 bsd | 0.7 | bsd style | bsd style licen[cs]e
 isc | 0.9 | isc license | (under )?(the )?isc license
 mpl-2 | 0.9 | mozilla public | mozilla public license( version| v)? ?2( 0)?
@@ -196,7 +196,8 @@ all-rights-reserved | 0.7 | all rights reserved | (copyright .{0,80}?)?all right
 proprietary | 0.7 | confidential | proprietary and confidential
 proprietary | 0.7 | unauthorized | unauthorized (copying|use|distribution|reproduction) (of this .{1,40}? )?(is )?(strictly )?prohibited
 no-redistribution | 0.7 | redistribut | (may|must) not( be)? redistribut(e|ed)
-non-commercial | 0.6 | commercial | (for )?non ?commercial (use|purposes)( only)?
+non-commercial | 0.6 | noncommercial | (for )?noncommercial (use|purposes)( only)?
+non-commercial | 0.6 | non commercial | (for )?non commercial (use|purposes)( only)?
 mit | 0.6 | mit licen | mit licen[cs]ed?
 apache | 0.6 | apache licen | apache licen[cs]ed?
 """

@@ -62,7 +62,7 @@ def _detections(words: Column, rules: Column) -> Column:
 
         return F.transform(found, interval)
 
-    return F.flatten(F.transform(F.filter(rules, lambda rule: F.contains(words, rule["keyword"])), matches))
+    return F.flatten(F.transform(F.filter(rules, lambda rule: F.contains(words, F.concat(F.lit(" "), rule["keyword"]))), matches))
 
 
 def _resolve(found: Column) -> Column:
@@ -113,11 +113,11 @@ def scan_licenses(
         )
     )
     words = F.col("words")
-    # Any keyword at all, as one pass over the text.
+    # Any keyword at all, in one pass over the starts of words.
     keywords = "|".join(sorted({keyword for _, _, keyword, _ in rules}))
     places = F.array_compact(F.array(*(_places(words, phrase) for phrase in phrases)))
     named = F.array_compact(F.array(*(F.when(F.contains(words, F.lit(f" {p} ")), F.lit(l)) for p, l in phrases.items())))
-    resolved = F.when(words.rlike(keywords), _resolve_once(words, table))
+    resolved = F.when(words.rlike(f" (?:{keywords})"), _resolve_once(words, table))
     scanned = (
         docs.select(F.col(id_column).alias("doc_id"), padded_words(F.col(text_column)).alias("words"))
         .withColumn("places", places)
