@@ -50,9 +50,9 @@ def _as_written(field: str, parsed: Column, text: Column) -> Column:
 
     The JSON parser renders numbers canonically (1e9 becomes 1.0E9). When the
     parsed value is numeric, the token after the field's key is taken from
-    the line's top level, provided it denotes the same number.
+    ``text``, the line's top level, provided it denotes the same number.
     """
-    token = F.regexp_extract(_top_level(text), r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
+    token = F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
     numeric = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z")
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
     too_large = parsed.isin('"Infinity"', '"-Infinity"') & (token != "")
@@ -65,7 +65,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ten fields as nullable text. Repeated lines stay repeated."""
     text = _strip_ws(F.col("payload"))
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    with_parse = payloads.withColumn("_text", text).withColumn("_p", parsed)
+    with_parse = payloads.withColumn("_text", text).withColumn("_p", parsed).withColumn("_top", _top_level(F.col("_text")))
     corrupt = (
         F.col("_p").isNull()
         | F.col(f"_p.{_CORRUPT}").isNotNull()
@@ -73,7 +73,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         | ~_is_complete(F.col("_text"))
     )
     fields = [
-        F.when(~F.col("_is_corrupt"), _as_written(f, F.col(f"_p.{f}"), F.col("_text"))).alias(f) for f in RECORD_FIELDS
+        F.when(~F.col("_is_corrupt"), _as_written(f, F.col(f"_p.{f}"), F.col("_top"))).alias(f) for f in RECORD_FIELDS
     ]
     return with_parse.withColumn("_is_corrupt", corrupt).select(
         "source_file", "line_no", F.col("_is_corrupt").alias("is_corrupt"), *fields, "received_at", "payload"
