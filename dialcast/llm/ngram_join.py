@@ -6,9 +6,10 @@ matrix with its transpose. Sizes alone rule out nearly all of it:
 1. If two sets are similar, the rarest quarter of each must share an n-gram.
    So only these columns are shuffled, and documents that share one of them
    meet in a bucket named after the smallest of them.
-2. Rare n-grams that nobody shares bound a document's overlap with any other.
-   By this bound and the sizes, most documents have no possible partner in
-   their bucket and leave it. Only for the others are all n-grams fetched.
+2. How many of its rarest n-grams a document shares, and how far down the
+   common order they reach, bounds its overlap with each other document. By this
+   bound and the sizes, most documents have no possible partner in their bucket
+   and leave it. Only for the others are all n-grams fetched.
 3. A document of whose n-grams less than three quarters occur in another one of
    the bucket is discarded. The overlaps of the rest are counted by matrix
    products over blocks of columns.
@@ -44,6 +45,7 @@ _MAP_BITS = 1 << 22
 BLOCK_GRAMS = 2_000_000
 BLOCK_DOCUMENTS = 2_000
 _COLUMNS = 4096
+_ROWS = 256
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -79,7 +81,11 @@ def _count_grams(texts: DataFrame) -> np.ndarray:
 
 
 def _rare_grams(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
-    """The rarest n-grams of each document: enough that similar ones share one."""
+    """The rarest n-grams of each document: enough that similar ones share one.
+
+    ``last`` is the place of the last of them in the order of all n-grams;
+    neighbours in that order may have the same place.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +99,14 @@ def _rare_grams(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataF
                 length[np.setdiff1d(np.arange(len(nodes)), np.unique(nodes, return_index=True)[1])] = 0
                 chosen = order[np.arange(len(order)) - bounds[rows] < length[rows]]
                 owner = rows[chosen]
+                end = order[bounds[owner] + length[owner] - 1]
+                last = (common[end].astype(np.int64) << 32) | (grams[end] >> np.uint64(32)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[chosen].view(np.int64)), pa.array(nodes[owner]), pa.array(counts[owner])],
-                    ["gram", "node", "n"],
+                    [pa.array(grams[chosen].view(np.int64)), *map(pa.array, (nodes[owner], counts[owner], last))],
+                    ["gram", "node", "n", "last"],
                 )
 
-    return texts.select("text").mapInArrow(rarest, "gram long, node long, n long")
+    return texts.select("text").mapInArrow(rarest, "gram long, node long, n long, last long")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +114,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Rows come in order of n-gram and node; what is alone with its n-gram goes.
     """
-    leader, last, counted = np.zeros((3, 0), np.int64), np.zeros((3, 0), np.int64), False
+    leader, last, counted = np.zeros((4, 0), np.int64), np.zeros((4, 0), np.int64), False
     for batch in batches:
         rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         fresh = np.ones(rows.shape[1], bool)
@@ -126,16 +134,28 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = np.concatenate([rows[1, first[run[other]]], leading[1]])
         members = np.concatenate([rows[1:, other], leading[1:]], axis=1)
         leader, last = rows[:, first[-1:]], rows[:, -1:]
-        yield pa.RecordBatch.from_arrays([pa.array(bucket), *map(pa.array, members)], ["bucket", "node", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), *map(pa.array, members)], ["bucket", "node", "n", "last"])
+
 
+def possible(n: np.ndarray, shared: np.ndarray, last: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one.
 
-def possible(n: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may be similar to another one, by their sizes and by how many values they may share at most."""
-    union = percent * (n[:, None] + n[None, :])
-    may = (100 + percent) * np.minimum(common[:, None], common[None, :]) >= union
-    may &= 100 * np.minimum(n[:, None], n[None, :]) >= percent * np.maximum(n[:, None], n[None, :])
-    np.fill_diagonal(may, False)
-    return may.any(axis=1)
+    ``shared`` counts the values among a set's rarest that are also among the
+    rarest of others, ``last`` is the place of the last of its rarest. Up to the
+    smaller ``last`` of two sets, what both have is among the rarest of both.
+    Beyond it, they have at most what the set with that ``last`` has left.
+    """
+    left = (percent * n + 99) // 100 - 1
+    found = np.zeros(len(n), bool)
+    for first in range(0, len(n), _ROWS):
+        rows = np.arange(first, min(first + _ROWS, len(n)))
+        size, place = n[rows, None], last[rows, None]
+        beyond = np.maximum(np.where(place <= last, left[rows, None], 0), np.where(last <= place, left, 0))
+        may = (100 + percent) * (np.minimum(shared[rows, None], shared) + beyond) >= percent * (size + n)
+        may &= 100 * np.minimum(size, n) >= percent * np.maximum(size, n)
+        may[rows - first, rows] = False
+        found[rows] = may.any(axis=1)
+    return found
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -207,29 +227,29 @@ def _gram_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Deal each bucket's documents to pairs of blocks (one if it is small), and drop those without a possible partner.
 
-    ``shared`` has a row for each n-gram among a document's rarest that others
-    have too; the document cannot share the rest of them with anyone.
+    ``shared`` has a row for each n-gram among a document's rarest that is also
+    among the rarest of others.
     """
     scratch = scratch_dir(shared.sparkSession, "buckets")
-    shared.groupBy("bucket", "node", "n").agg(F.count(F.lit(1)).alias("grams")).write.parquet(f"{scratch}/members")
+    shared.groupBy("bucket", "node", "n", "last").agg(F.count(F.lit(1)).alias("grams")).write.parquet(f"{scratch}/members")
     members = shared.sparkSession.read.parquet(f"{scratch}/members")
-    rarest = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
-    common = members.groupBy("node").agg((F.first("n") - F.first(rarest) + F.sum("grams")).alias("common"))
+    totals = members.groupBy("node").agg(F.sum("grams").alias("shared"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("total"))
     parts = F.greatest(F.ceil(F.col("total") / BLOCK_GRAMS), F.ceil(F.col("documents") / BLOCK_DOCUMENTS))
     dealt = (
-        members.join(common, "node")
+        members.join(totals, "node")
         .join(sizes, "bucket")
         .withColumn("parts", parts)
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n", "common")
+        .select(
+            "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n", "shared", "last"
+        )
     )
 
     def keep(table: pa.Table) -> pa.Table:
-        return table.select(["bucket", "low", "high", "node"]).filter(
-            pa.array(possible(table["n"].to_numpy(), table["common"].to_numpy(), percent))
-        )
+        n, shared, last = (table[name].to_numpy() for name in ("n", "shared", "last"))
+        return table.select(["bucket", "low", "high", "node"]).filter(pa.array(possible(n, shared, last, percent)))
 
     return dealt.groupBy("bucket", "low", "high").applyInArrow(keep, "bucket long, low long, high long, node long")
 
@@ -243,7 +263,7 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
         _rare_grams(texts, _count_grams(texts), percent)
         .repartition(partitions, "gram")
         .sortWithinPartitions("gram", "node")
-        .mapInArrow(_buckets, "bucket long, node long, n long")
+        .mapInArrow(_buckets, "bucket long, node long, n long, last long")
     )
     _candidates(shared, percent).write.parquet(path)
     candidates = spark.read.parquet(path)

@@ -80,6 +80,24 @@ def test_components_match_all_pairs(spark, block, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == expected
 
 
+@pytest.mark.parametrize("block", [2000, 3])
+def test_texts_of_different_length_match_all_pairs(spark, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
+    rng = random.Random(8)
+    texts = []
+    for size in [*range(5, 40), *range(40, 200, 8)]:
+        words = [f"v{rng.randrange(10**6)}" for _ in range(size)]
+        more = [f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 3 + size // 4))]
+        texts += [" ".join(words), " ".join(words + more)]
+        if size % 3 == 0:
+            texts.append(" ".join(words[rng.randrange(1, 2 + size // 6) :]))
+    sets = [shingles(t) for t in texts]
+    pairs = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if similar(sets[i], sets[j])]
+    assert len(pairs) > 30
+    rows = join_similar(documents(spark, texts).repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == roots(pairs, range(len(texts)))
+
+
 def test_no_rows_and_null_ids(spark):
     assert join_similar(documents(spark, [])).collect() == []
     rows = join_similar(documents(spark, ["a b", "a b", "c"], [None, 4, None])).collect()
