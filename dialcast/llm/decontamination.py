@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,19 @@ COVERAGE = 0.75
 #: Items are compared in blocks of about so many characters, however many there are.
 BLOCK_CHARACTERS = 4 << 20
 _SLOTS = 1 << 22
+#: Scripts written without spaces between words: each character is a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 _PAIRS = "doc_id long, item_id long, item_words long, covered_words long, coverage double, n_tiles long"
 
 
+def _word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block of texts: first row, hashes of the words, where each text's begin."""
+    spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), _UNSPACED, r" \1 ")
+    for first, data, offsets in text_blocks(spaced):
+        yield first, *hash_tokens(data, offsets, PLAIN_WORDS)
+
+
 class Tile(NamedTuple):
     item_start: int
     doc_start: int
@@ -73,8 +83,7 @@ class SeedTable:
         hashes, owners, places = [], [], []
         self.ids = [item_id for item_id, _ in items]
         self.words = np.zeros(len(items), np.int64)
-        for first, data, offsets in text_blocks(pa.array([text for _, text in items], pa.string())):
-            tokens, bounds = hash_tokens(data, offsets, PLAIN_WORDS)
+        for first, tokens, bounds in _word_blocks(pa.array([text for _, text in items], pa.string())):
             for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), first):
                 self.words[i] = end - start
                 runs = combine_runs(tokens[start:end], RUN)
@@ -110,8 +119,7 @@ class SeedTable:
 
     def covered(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, list[Tile]]]:
         """(row, item, tiles) for every text that covers enough of an item."""
-        for first, data, offsets in text_blocks(texts):
-            tokens, bounds = hash_tokens(data, offsets, PLAIN_WORDS)
+        for first, tokens, bounds in _word_blocks(texts):
             runs = self.shared_runs(tokens, bounds)
             pair = np.ones(len(runs), bool)
             pair[1:] = (runs[1:, :2] != runs[:-1, :2]).any(1)
@@ -142,7 +150,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     """Pairs of a document and a benchmark item of which it holds enough.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Words are runs
-    of letters and digits, A-Z lowered. Returns one row per such pair of rows:
+    of letters and digits, A-Z lowered, and single characters in scripts written
+    without spaces, such as Chinese, Japanese and Thai. Returns one row per such pair of rows:
     doc_id, item_id, ``item_words``, ``covered_words``, ``coverage`` and
     ``n_tiles``. Clean documents have no row, nor have null or empty texts, nor
     items of fewer than five words, which any text may hold by chance.

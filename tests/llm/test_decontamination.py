@@ -70,6 +70,15 @@ def test_copies_and_reordered_passages_are_found(spark, monkeypatch):
         assert all(r.coverage == 1.0 and r.covered_words == r.item_words == 40 for r in rows)
 
 
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    items = ["水在标准大气压下的沸点是多少度", "にほんでいちばんたかいやまはどこですか", "เมืองหลวงของประเทศไทยคืออะไร"]
+    texts = [*items, f"问题：{items[0]}？答案是一百度", f"{items[1][9:]}。{items[1][:9]}", items[2][:9], "今天天气很好我们去公园散步吧"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = find_contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_tiles) for r in rows) == [(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 0, 1), (4, 1, 2)]
+    assert all(r.covered_words == r.item_words == len(items[r.item_id]) for r in rows)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert find_contaminated(documents(spark, []), benchmark).collect() == []
