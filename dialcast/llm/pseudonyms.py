@@ -38,7 +38,7 @@ _FOUND = re.compile(
 )
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
 #: A text without any of these holds nothing to find.
-_HINT = re.compile(r"\d\d|\d\.|@")
+_HINT = re.compile(r"\d\d|\d\.|@|[0-9a-fA-F]{32}")
 
 
 def permute(digits: list[int], radices: list[int], key: bytes, backwards: bool = False) -> list[int]:

@@ -20,6 +20,8 @@ VALUES = [
     ("social", "078-05-1120"),
     ("phone", "+1 (017) 555-7713"),
     ("phone", "+4915112345678"),
+    ("secret", "a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6"),
+    ("secret", "ABCDEFABCDEFABCDEFABCDEFABCDEFAB"),
 ]
 
 
