@@ -174,7 +174,8 @@ polyform | 0.9 | polyform | polyform (noncommercial|small business|shield|perime
 blueoak-1 | 0.9 | blue oak | blue oak model license( 1 0 0)?
 mulan-2 | 0.9 | mulan | mulan (psl|permissive software license)( v2| version 2)?
 cecill-2 | 0.9 | cecill | cecill( free software)? license( agreement)?( version)?( 2 [01])?
-odbl-1 | 0.9 | open database | open (data commons )?(open )?database license( v| version)?( ?1 0)?
+odbl-1 | 0.9 | open database | open (data commons open |open )?database license( v| version)?( ?1 0)?
+odbl-1 | 0.9 | open data commons database | open data commons database license( v| version)?( ?1 0)?
 odc-by-1 | 0.9 | open data commons attribution | open data commons attribution license( v| version)?( ?1 0)?
 pddl-1 | 0.9 | public domain dedication and license | (open data commons )?public domain dedication and license
 cdla-permissive | 0.9 | community data license | community data license agreement permissive( version)?( [12] 0)?
@@ -183,7 +184,8 @@ ogl-3 | 0.9 | open government | open government licen[cs]e( v| version)?( ?[123]
 etalab-2 | 0.9 | licence ouverte | licence ouverte( open licence)?( v| version)?( ?[12] 0)?
 dl-de-by-2 | 0.9 | datenlizenz deutschland | datenlizenz deutschland namensnennung( version)?( 2 0)?
 free-art-1 | 0.9 | free art license | free art license( 1 [23])?
-openrail | 0.9 | openrail | (creativeml |bigscience |bigcode )?open ?rail( m)?( license)?
+openrail | 0.9 | openrail | (creativeml |bigscience |bigcode )?openrail( m)?( license)?
+openrail | 0.9 | open rail | (creativeml |bigscience |bigcode )?open rail( m)?( license)?
 cc-by-nc-nd | 0.8 | cc by nc | cc by nc nd( \d \d)?
 cc-by-nc-sa | 0.8 | cc by nc | cc by nc sa( \d \d)?
 cc-by-nc | 0.8 | cc by nc | cc by nc( \d \d)?

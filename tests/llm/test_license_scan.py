@@ -1,4 +1,6 @@
+import itertools
 import re
+from re import _parser
 
 from dialcast.llm.license_rules import BASE_PHRASES, parse_rules
 from dialcast.llm.license_scan import scan_licenses
@@ -54,5 +56,41 @@ def test_rules_compile_and_their_keywords_are_needed(spark):
         re.compile(regex)
 
 
+def spellings(parsed):
+    """What an expression matches, with the fewest and the most repeats (three at most) of each part."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "ANY":  # other words, up to the start of the next one
+                parts.append([" "])
+            case "IN":
+                parts.append([chr(v) for k, v in value if str(k) == "LITERAL"] or ["0"])
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in spellings(branch)])
+            case "SUBPATTERN":
+                parts.append(spellings(value[3]))
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                least, most, part = value
+                parts.append([text * n for n in {least, min(most, 3)} for text in spellings(part)])
+            case _:
+                raise AssertionError(kind)
+    return sorted({"".join(texts) for texts in itertools.product(*parts)})
+
+
+def test_what_a_rule_matches_contains_its_keyword():
+    for _, _, keyword, regex in parse_rules():
+        for text in spellings(_parser.parse(regex)):
+            assert re.fullmatch(regex, text) and f" {keyword}" in f" {text}", (keyword, text)
+
+
+def test_each_spelling_of_a_name_is_found(spark):
+    texts = ["CreativeML Open RAIL-M", "bigscience-openrail-m", "Open Data Commons Database License", "Open Database License 1.0"]
+    rows = sorted(scan_licenses(documents(spark, texts)).collect())
+    assert [r.labels for r in rows] == ["openrail", "openrail", "odbl-1", "odbl-1"]
+    assert [len(r.detections) for r in rows] == [1] * 4
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
