@@ -4,6 +4,7 @@ import itertools
 import random
 
 from dialcast.operators.validation import judge
+from dialcast.schema import VALID_LANGUAGES
 from tests.records import frame, record
 
 KINDS = {
@@ -22,7 +23,7 @@ def sequential(records):
             out[rec["seq"]] = "missing_field"
         elif rec["call_id"] in accepted:
             out[rec["seq"]] = "duplicate"
-        elif rec["language"] != "Hindi" and rec["language"] != "English":
+        elif rec["language"] not in VALID_LANGUAGES:
             out[rec["seq"]] = "bad_type"
         else:
             accepted.add(rec["call_id"])
