@@ -12,13 +12,13 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
 from dialcast.llm.token_cache import PieceCache, read_definition, texts_as_bytes, worker_cache
 
@@ -133,8 +133,8 @@ class _Packer:
         return pieces
 
 
-def _ids(encoding: Encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+def _ids(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def _sentence_ends(cache: PieceCache) -> np.ndarray:
@@ -171,7 +171,7 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, read_definition(tokenizer_path)))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, definition = shared.value
         cache = worker_cache(key, lambda: PieceCache(definition, _ids))
         lookup, end = cache.__getitem__, np.array([end_id], "<u4").tobytes()
@@ -189,5 +189,5 @@ def pack_documents(
             yield rows(pieces)
 
     return texts.mapInArrow(
-        pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+        pack_batches, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

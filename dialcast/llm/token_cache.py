@@ -7,17 +7,33 @@ one by one and most of them are looked up instead.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Longer pieces are rare, so they are encoded each time and not kept.
 LONGEST_KEPT = 64
 
+# A vocabulary that declares this treatment of text cuts a piece into words, single
+# digits and runs of symbols, which its BPE model encodes one by one.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+# The same for visible ASCII and the accented letters up to U+00FF: each is one
+# code point, in composed form, and has one lower-case letter.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
 
 def default_tokenizer() -> str:
     """The vocabulary file that the environment's tokenizer folder offers."""
@@ -28,8 +44,38 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+class PartEncoder(dict):
+    """Ids of each word, digit or run of symbols, from the BPE model alone."""
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int = 1 << 19):
+        super().__init__()
+        self.model = tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.capacity = capacity
+
+    def __missing__(self, part: str) -> list[int]:
+        written = part if part.isascii() else self.as_bytes.pre_tokenize_str(part)[0][0]
+        ids = [token.id for token in self.model.tokenize(written)]
+        if len(part) <= LONGEST_KEPT:
+            if len(self) >= self.capacity:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
+def _splits_plainly(definition: dict) -> bool:
+    """Whether a vocabulary treats text as ``_PARTS`` does."""
+    steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    return (
+        (definition.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
+        and [step.get("type") for step in steps] == ["Split", "ByteLevel"]
+        and steps[0].get("pattern") == {"Regex": _SPLIT}
+        and (steps[1].get("add_prefix_space"), steps[1].get("use_regex")) == (False, False)
+    )
+
+
 class PieceCache(dict):
-    """What ``measure`` gives for each piece of text, encoded on first use.
+    """What ``measure`` gives for the token ids of each piece of text, encoded on first use.
 
     ``fixed`` entries are always there. When ``capacity`` others have gathered,
     those are forgotten, so memory is bounded whatever the vocabulary.
@@ -38,7 +84,7 @@ class PieceCache(dict):
     def __init__(
         self,
         definition: str,
-        measure: Callable[[Encoding], Any],
+        measure: Callable[[list[int]], Any],
         fixed: dict[bytes, Any] | None = None,
         capacity: int = 1 << 20,
     ):
@@ -49,9 +95,18 @@ class PieceCache(dict):
         self.measure = measure
         self.fixed = fixed or {}
         self.capacity = capacity + len(self.fixed)
+        declared = json.loads(definition)
+        self.added = [token["content"] for token in declared.get("added_tokens") or []]
+        self.parts = PartEncoder(self.tokenizer) if _splits_plainly(declared) else None
+
+    def encode(self, text: str) -> list[int]:
+        """The token ids of a piece without white space."""
+        if self.parts is not None and _PLAIN.fullmatch(text) and not any(token in text for token in self.added):
+            return [i for part in _PARTS.findall(text.lower()) for i in self.parts[part]]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, piece: bytes) -> Any:
-        value = self.measure(self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False))
+        value = self.measure(self.encode(piece.decode("utf-8", "replace")))
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= self.capacity:
                 self.clear()

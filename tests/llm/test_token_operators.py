@@ -16,6 +16,7 @@ TEXTS = ODD_TEXTS + [
     "Don't stop: it's 3.5% (approx.)!  é ́x <|startoftext|>b<|endoftext|>",
     "İstanbul ΟΔΟΣ ΣΑΣ. straße",
     "漢字 かな 🙂🙂 end",
+    "L'ÉTÉ DON'T I'LL Ça Straße×2÷3 «ÞÝÿ» <b>1,234.50</b> ÀÖØßö'sé a\u0301b",
 ] + ["The quick fox. " * n for n in range(40)]
 
 
