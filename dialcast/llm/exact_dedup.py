@@ -8,6 +8,7 @@ network, never texts, and copies are combined before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +18,36 @@ from dialcast.session import scratch_dir
 class DigestIndex:
     """Digests of every text seen so far, with the id that stands for it.
 
-    ``path`` holds the table's files; opening the same path again, also in
-    another session, continues the same index. One writer at a time.
+    ``path`` holds the index; opening the same path again, also in another
+    session, continues it with the number of buckets that it was made with.
+    ``name`` is what the session's catalog calls the table until ``close``. One
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
         self.spark = spark
         self.name = name
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._stored_buckets(path)
+        if self.buckets is None:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            settings = spark.createDataFrame([(self.buckets,)], "buckets int")
+            settings.coalesce(1).write.mode("append").parquet(f"{path}/settings")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{name}` (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            f"CREATE TABLE `{name}` (digest STRING, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/entries'"
         )
 
+    def _stored_buckets(self, path: str) -> int | None:
+        try:
+            row = self.spark.read.schema("buckets int").parquet(f"{path}/settings").first()
+        except AnalysisException:
+            return None
+        return row and row.buckets
+
+    def close(self) -> None:
+        """Take the table out of the catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.name}`")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

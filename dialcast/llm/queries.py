@@ -6,6 +6,8 @@ companion tables as Parquet, and returns the operator's whole result.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def mark_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which copy stays."""
-    return new_digest_index(spark).add(corpus_table(spark, base_dir, "documents"))
+    with closing(new_digest_index(spark)) as index:
+        return index.add(corpus_table(spark, base_dir, "documents"))
 
 
 def new_digest_index(spark: SparkSession) -> DigestIndex:

@@ -1,5 +1,6 @@
 import hashlib
 from collections import defaultdict
+from contextlib import closing
 
 import pytest
 
@@ -58,3 +59,22 @@ def test_index_is_bucketed_and_read_without_a_shuffle(spark, index):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" not in plan and "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("partitions", ["3", "9"])
+def test_reopened_index_gives_the_same_answers(spark, partitions):
+    path = scratch_dir(spark, "test-index")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    docs = documents(spark, [f"text {i % 300}" for i in range(500)])
+    with closing(DigestIndex(spark, name, path)) as index:
+        first = sorted(index.add(docs).collect())
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with closing(DigestIndex(spark, f"{name}_again", path)) as index:
+            assert sorted(index.add(docs).collect()) == first and index.entries().count() == 300
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert not spark.catalog.tableExists(name) and not spark.catalog.tableExists(f"{name}_again")
