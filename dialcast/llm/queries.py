@@ -18,6 +18,7 @@ from dialcast.llm.ngram_join import join_similar
 from dialcast.llm.packing import pack_documents
 from dialcast.llm.pseudonyms import pseudonymise
 from dialcast.llm.quality import score_quality
+from dialcast.llm.repetition import collapse_repeats
 from dialcast.llm.token_cache import default_tokenizer
 from dialcast.llm.token_counts import count_tokens
 from dialcast.llm.toxicity import score_toxicity
@@ -94,3 +95,23 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word 5-grams."""
     return join_similar(corpus_table(spark, base_dir, "documents"))
+
+
+def summarise_repeats(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated phrases in each document, with checksums of all runs and of what is left without them."""
+    found = collapse_repeats(docs)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    by_length = F.transform(
+        "runs",
+        lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter")),
+    )
+    return found.select("*", F.array_max(by_length).alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
