@@ -23,6 +23,7 @@ from dialcast.llm.token_cache import default_tokenizer
 from dialcast.llm.token_counts import count_tokens
 from dialcast.llm.toxicity import score_toxicity
 from dialcast.llm.url_filter import judge_pages
+from dialcast.llm.warc import archive_pages, archived_pages
 from dialcast.session import scratch_dir
 
 #: Which parts of the web are allowed or blocked outright.
@@ -87,6 +88,13 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge_pages(corpus_table(spark, base_dir, "pages"), URL_RULES)
 
 
+def archive_crawled_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every crawled page as a web archive holds it, written and read back."""
+    path = scratch_dir(spark, "archive")
+    archive_pages(corpus_table(spark, base_dir, "pages"), path)
+    return archived_pages(spark, path)
+
+
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return find_contaminated(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
