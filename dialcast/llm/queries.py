@@ -18,6 +18,7 @@ from dialcast.llm.ngram_join import join_similar
 from dialcast.llm.packing import pack_documents
 from dialcast.llm.pseudonyms import pseudonymise
 from dialcast.llm.quality import score_quality
+from dialcast.llm.ranked_search import search_index, write_index
 from dialcast.llm.repetition import collapse_repeats
 from dialcast.llm.token_cache import default_tokenizer
 from dialcast.llm.token_counts import count_tokens
@@ -95,6 +96,13 @@ def archive_crawled_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return archived_pages(spark, path)
 
 
+def rank_documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    path = scratch_dir(spark, "search-index")
+    write_index(corpus_table(spark, base_dir, "documents"), path)
+    return search_index(spark, path, corpus_table(spark, base_dir, "benchmark"))
+
+
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return find_contaminated(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
