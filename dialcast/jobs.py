@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialcast.operators import customers, enrich, models, quality, reports, roster, sketches, synthetic, validation
-from dialcast.plans import etl, exports, summary
+from dialcast.plans import corrections, etl, exports, summary
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
 from dialcast.session import scratch_dir
@@ -364,6 +364,12 @@ def incremental_call_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.incremental_call_merge(store, tables.raw_calls(spark, base_dir))
 
 
+def apply_call_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Let the last valid copy of each call replace the loaded one; returns the table."""
+    store = _store(spark, base_dir, "corrections", with_base=True)
+    return corrections.apply_call_corrections(store, tables.raw_calls(spark, base_dir))
+
+
 def daily_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily loads over every receipt date; returns the per-day log."""
     store = _store(spark, base_dir, "daily", with_base=True, with_log=False)

@@ -23,6 +23,7 @@ also collapsed map-side, before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,13 @@ def bad_expr() -> Column:
 
 
 def with_rule_flags(records: DataFrame, order: Column | str = "seq") -> DataFrame:
-    """Add the arrival order and the two order-independent rule flags."""
+    """Add the arrival order and the two order-independent rule flags.
+
+    Records that carry them already are returned as they are, so a caller can
+    store them once and take several results from there.
+    """
+    if {ORDER, MISSING, BAD} <= set(records.columns):
+        return records
     order_col = F.col(order) if isinstance(order, str) else order
     return records.withColumns({ORDER: order_col, MISSING: missing_expr(), BAD: bad_expr()})
 
@@ -129,17 +136,37 @@ def accepted_records(
     Per call_id, the first valid record in ``order`` is the accepted one
     (later ones are duplicates). Ids listed in ``accepted_ids`` accept none.
     """
+    accepted = _one_per_id(records, order, F.min, carry, fields)
+    if accepted_ids is not None:
+        accepted = accepted.join(accepted_ids.select("call_id"), "call_id", "left_anti")
+        accepted = accepted.select(*[c for c in (*carry, *RECORD_FIELDS) if c in accepted.columns])
+    return accepted
+
+
+def latest_records(records: DataFrame, order: Column | str = "seq", carry: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Per call_id, the last valid record in ``order``, unchanged; the duplicate rule is off."""
+    return _one_per_id(records, order, F.max, carry, RECORD_FIELDS)
+
+
+def _one_per_id(
+    records: DataFrame, order: Column | str, pick: Callable[[Column], Column], carry: tuple[str, ...], fields: tuple[str, ...]
+) -> DataFrame:
+    """The first or last valid record of each call_id: ``carry`` columns, call_id and ``fields``."""
     flagged = with_rule_flags(records, order)
     payload = [c for c in carry if c != "call_id"] + [f for f in RECORD_FIELDS if f != "call_id" and f in fields]
-    firsts = (
+    picked = (
         flagged.where(~F.col(MISSING) & ~F.col(BAD))
         .groupBy("call_id")
-        .agg(F.min(F.struct(F.col(ORDER).alias(ORDER), *payload)).alias("_r"))
+        .agg(pick(F.struct(F.col(ORDER).alias(ORDER), *payload)).alias("_r"))
     )
-    if accepted_ids is not None:
-        firsts = firsts.join(accepted_ids.select("call_id"), "call_id", "left_anti")
     ordered = list(carry) + [f for f in RECORD_FIELDS if f not in carry and (f == "call_id" or f in fields)]
-    return firsts.select(*[F.col("call_id") if c == "call_id" else F.col(f"_r.{c}").alias(c) for c in ordered])
+    return picked.select(*[F.col("call_id") if c == "call_id" else F.col(f"_r.{c}").alias(c) for c in ordered])
+
+
+def invalid_records(records: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Records that fail a rule other than the duplicate rule, with the first that they fail."""
+    reason = F.when(F.col(MISSING), F.lit(MISSING_FIELD)).when(F.col(BAD), F.lit(BAD_TYPE))
+    return rejected_records(with_rule_flags(records).select(*keep, "call_id", reason.alias("reason")), keep)
 
 
 def rejected_records(verdicts: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialcast.functions import to_local
@@ -22,9 +22,11 @@ from dialcast.operators.validation import (
     judge,
     reject_breakdown,
     rejected_records,
+    with_rule_flags,
 )
 from dialcast.plans.store import APPEND, REPLACE, CallStore, Commit
-from dialcast.schema import DEFAULT_ZONE
+from dialcast.schema import DEFAULT_ZONE, RECORD_FIELDS
+from dialcast.session import scratch_dir
 
 LOG = logging.getLogger("dialcast.load")
 
@@ -40,18 +42,26 @@ class StagedLoad:
         self.store.commit(self.commits)
 
 
+def judged_once(records: DataFrame, order: Column | str = "seq") -> DataFrame:
+    """The records with their rule flags, stored, so that rejects, calls and
+    counts of a load all come from one reading and one judgement of its input."""
+    spark = records.sparkSession
+    path = scratch_dir(spark, "judged")
+    with_rule_flags(records, order).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _stage_single(store: CallStore, raw: DataFrame, accepted_ids: DataFrame | None, action: str, zone: str) -> StagedLoad:
     store.ensure_tables()
     segment = store.new_segment_id()
-    verdicts = judge(raw, accepted_ids=accepted_ids)
-    store.write_rejects(rejected_records(verdicts), segment)
-    store.write_calls(enrich(accepted_records(raw, accepted_ids=accepted_ids), zone, dedup=False), segment)
+    judged = judged_once(raw.select("seq", *RECORD_FIELDS))
+    store.write_rejects(rejected_records(judge(judged, accepted_ids=accepted_ids)), segment)
+    store.write_calls(enrich(accepted_records(judged, accepted_ids=accepted_ids), zone, dedup=False), segment)
     # Counts come from what was written (Parquet footers), so the log states
     # exactly what readers will see.
     loaded = store.read_segments([segment]).count()
     rejected = store.read_rejects([segment]).count()
-    processed = raw.count()
-    return StagedLoad(store, [Commit(processed, rejected, loaded, action, segment)])
+    return StagedLoad(store, [Commit(judged.count(), rejected, loaded, action, segment)])
 
 
 def stage_call_load(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE) -> StagedLoad:
@@ -135,12 +145,12 @@ def stage_daily_load(
     if run_dates is not None:
         batch = batch.where(F.col("run_date").isin(*run_dates))
     seed = store.calls().select("call_id")
-    order = F.struct("run_date", "seq")
+    batch = judged_once(batch.select("seq", "run_date", *RECORD_FIELDS), F.struct("run_date", "seq"))
     segment = store.new_segment_id()
 
-    verdicts = judge(batch, order=order, accepted_ids=seed, keep=("seq", "run_date"))
+    verdicts = judge(batch, accepted_ids=seed, keep=("seq", "run_date"))
     store.write_rejects(rejected_records(verdicts, keep=("seq", "run_date")), segment)
-    accepted = accepted_records(batch, order=order, accepted_ids=seed, carry=("seq", "run_date"))
+    accepted = accepted_records(batch, accepted_ids=seed, carry=("seq", "run_date"))
     store.write_calls(enrich(accepted, zone, extra=("run_date",), dedup=False), segment, extra=("run_date",))
 
     # Per-day counts: one row per pending date, a bounded list.

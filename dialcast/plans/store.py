@@ -5,12 +5,15 @@ rows into a fresh segment folder (``calls/segment=<id>/call_date=<d>/``)
 that no reader looks at yet, and then commits by appending one row to the
 ingestion log that names the segment. The table is the fold of the log:
 the segment of the latest ``replace`` commit plus every ``append`` segment
-after it (or the base table before any replace). So:
+after it (or the base table before any replace). A ``rewrite`` or ``compact``
+commit also names call dates: its segment holds all calls of these dates, and
+what earlier segments hold of them no longer counts. So:
 
 * a stopped load leaves at most an unnamed segment folder, invisible to
   readers, and the restart writes a new one; no cleanup is needed;
 * a log row exists exactly for each finished load;
-* a replace never shows stale rows or partitions of an earlier load.
+* a replace never shows stale rows or partitions of an earlier load;
+* rows are updated by rewriting the dates that hold them, not the table.
 
 Segments are partitioned by local call date, so reports that filter on
 dates read only those folders. One writer at a time is assumed, as with any
@@ -25,7 +28,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +36,8 @@ from dialcast.schema import CALL_COLUMNS, CALLS_SCHEMA, LOG_COLUMNS, LOG_SCHEMA,
 
 REPLACE = "replace"
 APPEND = "append"
+REWRITE = "rewrite"  # new contents for some dates
+COMPACT = "compact"  # the same rows of some dates in fewer files; not a load
 
 # The log as stored: the public ingestion_log columns, then the commit record.
 STORE_LOG_SCHEMA = T.StructType(
@@ -41,10 +46,16 @@ STORE_LOG_SCHEMA = T.StructType(
         T.StructField("run_date", T.DateType(), True),
         T.StructField("action", T.StringType(), True),
         T.StructField("segment", T.StringType(), True),
+        T.StructField("dates", T.ArrayType(T.DateType()), True),
     ]
 )
 
 
+def _among(dates: frozenset) -> Column:
+    """Whether a call belongs to one of some dates; never null."""
+    return F.coalesce(F.col("call_date").isin(*sorted(dates)), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Commit:
     processed: int
@@ -53,6 +64,7 @@ class Commit:
     action: str
     segment: str | None
     run_date: object = None
+    dates: tuple = ()
 
 
 class CallStore:
@@ -94,15 +106,16 @@ class CallStore:
             F.lit(None).cast("date").alias("run_date"),
             F.lit(None).cast("string").alias("action"),
             F.lit(None).cast("string").alias("segment"),
+            F.lit(None).cast("array<date>").alias("dates"),
         )
         rows.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def ingestion_log(self) -> DataFrame:
-        """Every log row, earlier runs included, with the public columns."""
+        """One row per finished load, earlier runs included, with the public columns."""
         stored = self._stored_log()
         if stored is None:
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return stored.select(*LOG_COLUMNS)
+        return stored.where(~F.col("action").eqNullSafe(COMPACT)).select(*LOG_COLUMNS)
 
     def daily_log(self) -> DataFrame:
         """Log rows of daily runs: one per receipt date."""
@@ -118,7 +131,7 @@ class CallStore:
         stored = self._stored_log()
         if stored is None:
             return []
-        cols = ["id", "action", "segment", "run_date", "records_loaded", "records_rejected"]
+        cols = ["id", "action", "segment", "run_date", "records_loaded", "records_rejected", "dates"]
         return stored.where(F.col("action").isNotNull()).select(*cols).orderBy("id").collect()
 
     def logged_run_dates(self) -> set:
@@ -133,7 +146,7 @@ class CallStore:
         next_id = (last or 0) + 1
         now = datetime.now(timezone.utc)
         rows = [
-            (next_id + i, now, c.processed, c.rejected, c.loaded, c.run_date, c.action, c.segment)
+            (next_id + i, now, c.processed, c.rejected, c.loaded, c.run_date, c.action, c.segment, list(c.dates))
             for i, c in enumerate(commits)
         ]
         self.spark.createDataFrame(rows, STORE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
@@ -190,28 +203,56 @@ class CallStore:
         paths = [self.reject_path(s) for s in segments]
         return self.spark.read.schema(REJECT_SCHEMA).option("basePath", self.rejects_root).parquet(*paths).select(*REJECT_SCHEMA.fieldNames())
 
-    def live_segments(self) -> tuple[bool, list[str]]:
-        """(base still counts, segments of the current table) from the log."""
-        use_base, segments = True, []
+    def _live(self) -> dict[str | None, frozenset]:
+        """Segments that make up the current table (None: the base table), each
+        with the dates whose calls later commits hold instead."""
+        live: dict[str | None, frozenset] = {None: frozenset()}
         for c in self._commits():
             if c["action"] == REPLACE:
-                use_base, segments = False, []
-            if c["segment"] is not None and c["records_loaded"] > 0 and c["segment"] not in segments:
-                segments.append(c["segment"])
-        return use_base, segments
+                live = {}
+            dates = frozenset(c["dates"] or ())
+            if dates:
+                live = {segment: hidden | dates for segment, hidden in live.items()}
+            if c["segment"] is not None and (dates or c["records_loaded"] > 0) and c["segment"] not in live:
+                live[c["segment"]] = frozenset()
+        return live
+
+    def live_segments(self) -> tuple[bool, list[str]]:
+        """(base still counts, segments of the current table) from the log."""
+        live = self._live()
+        return None in live, [segment for segment in live if segment is not None]
 
     def calls(self) -> DataFrame:
         """The current calls table."""
-        use_base, segments = self.live_segments()
-        table = self.read_segments(segments)
-        if use_base and self.base_calls is not None:
-            base = self.spark.read.schema(CALLS_SCHEMA).parquet(self.base_calls).select(*CALL_COLUMNS)
-            table = base.unionByName(table)
+        return self.calls_with()
+
+    def calls_with(self, *extra: Column) -> DataFrame:
+        """The current calls table with ``extra`` columns, such as the files' metadata."""
+        live = self._live()
+        segments = [segment for segment in live if segment is not None]
+        table = None
+        if segments:
+            schema = T.StructType([*CALLS_SCHEMA.fields, T.StructField("segment", T.StringType())])
+            reader = self.spark.read.schema(schema).option("basePath", self.calls_root)
+            table = reader.parquet(*[self.segment_path(s) for s in segments])
+            # Segment and date are folder names, so hidden dates are never read.
+            for hidden in {live[s] for s in segments} - {frozenset()}:
+                older = [s for s in segments if live[s] == hidden]
+                table = table.where(~(F.col("segment").isin(older) & _among(hidden)))
+            table = table.select(*CALL_COLUMNS, *extra)
+        if None in live and self.base_calls is not None:
+            base = self.spark.read.schema(CALLS_SCHEMA).parquet(self.base_calls)
+            if live[None]:
+                base = base.where(~_among(live[None]))
+            base = base.select(*CALL_COLUMNS, *extra)
+            table = base if table is None else base.unionByName(table)
+        if table is None:
+            table = self.spark.createDataFrame([], CALLS_SCHEMA)
         return table
 
     def latest_rejects(self) -> DataFrame:
         """The quarantined rejects of the most recent finished load."""
-        commits = self._commits()
+        commits = [c for c in self._commits() if c["action"] != COMPACT]
         if not commits or commits[-1]["segment"] is None or commits[-1]["records_rejected"] == 0:
             return self.read_rejects([])
         return self.read_rejects([commits[-1]["segment"]])

@@ -40,9 +40,10 @@ parsed AS (
              THEN TRY_CAST(regexp_replace(amount_promised, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS amount,
         lower(regexp_replace(retry_flag, '^\s+|\s+$', '', 'g')) AS retry_word
     FROM verdicts
-    WHERE reason IS NULL
+    WHERE NOT is_missing AND NOT is_bad
 ),
-calls AS (
+-- Every copy of a call that only the duplicate rule can reject, with its curated values.
+copies AS (
     SELECT call_id, agent_id, customer_phone,
         local_start AS start_time_ist,
         local_end AS end_time_ist,
@@ -55,6 +56,10 @@ calls AS (
         CAST(local_start AS DATE) AS call_date,
         isodow(local_start) >= 6 AS is_weekend,
         CASE WHEN duration < 60 THEN 'short' WHEN duration <= 300 THEN 'medium' ELSE 'long' END AS duration_bucket,
-        amount IS NULL AS is_amount_imputed
+        amount IS NULL AS is_amount_imputed,
+        seq, received_at, source_file, reason
     FROM parsed
+),
+calls AS (
+    SELECT * EXCLUDE (seq, received_at, source_file, reason) FROM copies WHERE reason IS NULL
 )

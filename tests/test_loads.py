@@ -8,6 +8,7 @@ from dialcast.functions import to_local
 from dialcast.operators.enrich import enrich
 from dialcast.operators.validation import accepted_records
 from dialcast.plans import etl, exports
+from dialcast.plans.corrections import stage_call_corrections
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMNS
 from dialcast.sources import tables
@@ -172,3 +173,37 @@ def test_generated_faults_do_not_depend_on_partitions(spark, sf001):
     calls = tables.loaded_calls(spark, sf001)
     one, other = (sorted(map(str, inject_faults(records_from_calls(c)).collect())) for c in (calls, calls.repartition(7)))
     assert one == other
+
+
+def test_corrections_replace_calls_and_move_them_between_dates(spark, tmp_root):
+    store = CallStore(spark, tmp_root)
+    first = [record(i, call_id=f"C{i}", start_time=f"2025-03-{i + 1:02}T04:00:00") for i in range(1, 7)]
+    etl.run_call_etl(store, frame(spark, first))
+    batch = [
+        record(20, call_id="C1", call_outcome="dropped", start_time="2025-03-02T04:00:00"),
+        record(21, call_id="C1", call_outcome="no_answer", start_time="2025-03-02T04:00:00"),
+        record(22, call_id="C1", call_outcome="busy", start_time="2025-03-02T04:00:00"),
+        record(23, call_id="C2", start_time="2025-03-06T04:00:00"),
+        record(24, call_id="c3", amount_promised=None),
+        record(25, call_id=None),
+        record(26, call_id="C4", start_time="2025-03-05T04:00:00"),
+    ]
+    staged = stage_call_corrections(store, frame(spark, batch))
+    assert store.calls().count() == 6 and {r.call_outcome for r in store.calls().collect()} == {"connected"}
+    staged.commit()
+    calls = {r.call_id: r for r in store.calls().collect()}
+    assert len(calls) == store.calls().count() == 7
+    assert calls["C1"].call_outcome == "no_answer" and calls["C2"].call_date == dt.date(2025, 3, 6)
+    assert calls["c3"].is_amount_imputed and calls["C4"].call_date == dt.date(2025, 3, 5)
+    # C4 has the values that it had, so its date is left alone.
+    assert dt.date(2025, 3, 5) not in staged.commits[0].dates and len(staged.commits[0].dates) == 4
+    assert sorted((r.seq, r.reason) for r in store.latest_rejects().collect()) == [(22, "bad_type"), (25, "missing_field")]
+    before = rows(store.calls())
+    again = stage_call_corrections(store, frame(spark, batch))
+    again.commit()
+    assert rows(store.calls()) == before and again.commits[0].loaded == 0 and again.commits[0].dates == ()
+    # Later loads add to the rewritten dates and replace them.
+    etl.incremental_call_merge(store, frame(spark, [record(30, call_id="C9", start_time="2025-03-02T05:00:00")]))
+    assert store.calls().count() == 8
+    etl.run_call_etl(store, frame(spark, first))
+    assert store.calls().count() == 6
