@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialcast.operators import customers, enrich, models, quality, reports, roster, sketches, synthetic, validation
+from dialcast.operators import (
+    customers,
+    enrich,
+    history,
+    lines,
+    models,
+    quality,
+    reports,
+    roster,
+    sketches,
+    synthetic,
+    validation,
+)
 from dialcast.plans import corrections, etl, exports, summary
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
@@ -239,6 +251,25 @@ def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.top_customers(calls_table(spark, base_dir, "call_outcome", "customer_phone"))
 
 
+def attempts_to_first_connect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.attempts_to_first_connect(
+        calls_table(spark, base_dir, "call_id", "call_outcome", "customer_phone", "start_time_ist")
+    )
+
+
+# -- phone lines ---------------------------------------------------------------------------
+def peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.peak_concurrent_calls(
+        calls_table(spark, base_dir, "call_duration_seconds", "end_time_ist", "start_time_ist")
+    )
+
+
+def agent_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.agent_occupancy(
+        calls_table(spark, base_dir, "agent_id", "call_date", "call_duration_seconds", "end_time_ist", "start_time_ist")
+    )
+
+
 # -- sketches and sampling ---------------------------------------------------------------
 def approx_distinct_customers_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_distinct_customers_by_agent(calls_table(spark, base_dir, "agent_id", "customer_phone"))
@@ -370,6 +401,11 @@ def apply_call_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections.apply_call_corrections(store, tables.raw_calls(spark, base_dir))
 
 
+def call_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each call with the time it was in force."""
+    return history.call_revisions(tables.raw_calls(spark, base_dir))
+
+
 def daily_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily loads over every receipt date; returns the per-day log."""
     store = _store(spark, base_dir, "daily", with_base=True, with_log=False)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialcast.functions import pct_half_up
+
 SECONDS_PER_DAY = 86400
 
 
@@ -138,3 +140,44 @@ def customer_call_sessions(calls: DataFrame, gap_seconds: int = SECONDS_PER_DAY,
         F.sum("n").cast("bigint").alias("calls"),
         F.sum("n_connected").cast("bigint").alias("connected"),
     )
+
+
+def attempts_to_first_connect(calls: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """How many phones were tried a k-th time without an earlier connect, and how
+    many of them that call reached.
+
+    A phone is tried up to its first connected call, or else as often as it was
+    called, so one count per phone answers for all of its attempts; calls are
+    never numbered one by one. Only the counts that occur are ordered, and they
+    are few: their sum is at most the number of calls.
+    """
+    place = F.struct("start_time_ist", "call_id")
+    first = calls.where(F.col("call_outcome") == "connected").groupBy("customer_phone").agg(F.min(place).alias("connect"))
+    # A derived key makes both sides shuffle for the join, which can then split a busy phone.
+    key = F.concat(F.lit("p"), F.col("customer_phone"))
+    tried = calls.select(key.alias("phone"), place.alias("place")).join(
+        first.select(key.alias("phone"), "connect"), "phone", "left"
+    )
+    phones = (
+        tried.where(F.col("connect").isNull() | (F.col("place") <= F.col("connect")))
+        .groupBy("phone")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.first("connect").isNotNull().alias("reached"))
+    )
+    counts = phones.groupBy("attempts").agg(F.count(F.lit(1)).alias("phones"), F.count_if("reached").alias("reached"))
+    rising = Window.orderBy("attempts")
+    steps = counts.withColumns(
+        {
+            "below": F.coalesce(F.lag("attempts").over(rising), F.lit(0)),
+            "tried": F.sum("phones").over(Window.orderBy(F.desc("attempts"))),
+        }
+    )
+    # Attempts that no phone stopped at have the same phones as the next count that occurs.
+    last_chunk = F.floor((F.col("attempts") - F.col("below") - 1) / chunk)
+    chunks = steps.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    begin = F.col("below") + F.col("chunk") * chunk + 1
+    numbers = F.sequence(begin, F.least(F.col("attempts"), begin + chunk - 1))
+    rows = chunks.repartition("attempts", "chunk").withColumn("attempt_no", F.explode(numbers))
+    reached = F.when(F.col("attempt_no") == F.col("attempts"), F.col("reached")).otherwise(F.lit(0)).cast("bigint")
+    return rows.select("attempt_no", F.col("tried").alias("customers_tried"), reached.alias("customers_reached")).withColumn(
+        "reach_rate_pct", pct_half_up("customers_reached", "customers_tried")
+    )
