@@ -12,6 +12,7 @@ from dialcast.functions.values import (
     to_local,
 )
 from dialcast.functions.draws import draw, draw_int
+from dialcast.functions.masking import keyed_token
 
 __all__ = [
     "draw",
@@ -19,6 +20,7 @@ __all__ = [
     "duration_bucket",
     "is_valid_language",
     "is_valid_outcome",
+    "keyed_token",
     "parse_amount",
     "parse_call_time",
     "parse_retry_flag",

@@ -9,6 +9,8 @@ reports) write under a fresh folder in the cluster's checkpoint directory
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from dialcast.operators import (
     synthetic,
     validation,
 )
-from dialcast.plans import corrections, etl, exports, summary
+from dialcast.plans import corrections, etl, exports, feeds, recovery, summary
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
 from dialcast.session import scratch_dir
@@ -304,7 +306,7 @@ def callback_outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def propensity_holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out area under the ROC curve of the connect-propensity model."""
-    scored = models.connect_propensity_model(calls_table(spark, base_dir))
+    scored = connect_propensity_model(spark, base_dir)
     auc = models.holdout_auc(scored)
     held_out = scored.where(F.col("is_test")).agg(F.count("*").alias("test_calls"))
     return held_out.select(F.lit(auc).cast("double").alias("auc"), "test_calls")
@@ -353,6 +355,11 @@ def read_call_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.select("source_file", "line_no", "is_corrupt", *RECORD_FIELDS)
 
 
+def payload_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which keys and value types the landed JSON lines hold, and since when."""
+    return payloads.payload_schema_drift(tables.call_payloads(spark, base_dir))
+
+
 def ingest_json_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.judge_payload_lines(payloads.parse_payloads(tables.call_payloads(spark, base_dir)))
 
@@ -401,6 +408,19 @@ def apply_call_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections.apply_call_corrections(store, tables.raw_calls(spark, base_dir))
 
 
+def load_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load raw records and JSON lines into the loaded table in one run; returns the table."""
+    store = _store(spark, base_dir, "feeds", with_base=True)
+    return feeds.load_all_feeds(store, tables.raw_calls(spark, base_dir), tables.call_payloads(spark, base_dir))
+
+
+def recover_rejected_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the raw records, then repair what was rejected for its spelling; returns the calls won back."""
+    store, raw = _store(spark, base_dir, "recovery"), tables.raw_calls(spark, base_dir)
+    etl.stage_call_load(store, raw).commit()
+    return recovery.recover_rejected_calls(store, raw)
+
+
 def call_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each call with the time it was in force."""
     return history.call_revisions(tables.raw_calls(spark, base_dir))
@@ -417,6 +437,12 @@ def export_calls_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_calls_csv(spark, calls_table(spark, base_dir), scratch_dir(spark, "export"))
 
 
+def export_masked_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the calls without phone numbers, under a secret of this run alone."""
+    secret = secrets.token_bytes(32)
+    return exports.export_masked_calls(calls_table(spark, base_dir), scratch_dir(spark, "masked"), secret)
+
+
 def write_raw_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hand raw records off as JSON Lines and read them back."""
     path = scratch_dir(spark, "rawjson")

@@ -8,7 +8,7 @@ by the number of groups (dates, hours, agents), not by the number of calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialcast.functions import pct_half_up
@@ -121,12 +121,26 @@ def language_daily_connect_trend(calls: DataFrame) -> DataFrame:
     )
 
 def volume_rollup_date_language(calls: DataFrame) -> DataFrame:
-    """Volume per (date, language), per date and in total, in one result."""
-    return calls.rollup("call_date", "language").agg(
-        (F.lit(2) - F.grouping("call_date") - F.grouping("language")).cast("int").alias("level"),
-        F.count("*").alias("total_calls"),
-        F.count_if(_is("connected")).alias("connected"),
-    ).select("level", "call_date", "language", "total_calls", "connected")
+    """Volume per (date, language), per date and in total, in one result.
+
+    The total is there even without calls. All levels add up the counts of the
+    finest one, which is computed once.
+    """
+    finest = calls.groupBy("call_date", "language").agg(
+        F.count("*").alias("total_calls"), F.count_if(_is("connected")).alias("connected")
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_calls", "connected")]
+    no_date, no_language = F.lit(None).cast("date").alias("call_date"), F.lit(None).cast("string").alias("language")
+
+    def level(number: int, counts: DataFrame, date: Column | str, language: Column | str) -> DataFrame:
+        return counts.select(F.lit(number).alias("level"), date, language, "total_calls", "connected")
+
+    return (
+        level(2, finest, "call_date", "language")
+        .union(level(1, finest.groupBy("call_date").agg(*sums), "call_date", no_language))
+        .union(level(0, finest.agg(*sums), no_date, no_language))
+    )
+
 
 def disposition_outcome_matrix(calls: DataFrame) -> DataFrame:
     """Wrap-up codes against outcomes, one row per code."""

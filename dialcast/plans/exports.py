@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dialcast.functions import keyed_token
 from dialcast.operators import reports
 from dialcast.operators.enrich import encode_for_export
 from dialcast.plans.store import CallStore
@@ -67,6 +68,19 @@ def export_calls_csv(spark: SparkSession, calls: DataFrame, path: str) -> DataFr
     return spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(path).select(*CALL_COLUMNS)
 
 
+def export_masked_calls(calls: DataFrame, path: str, secret: bytes) -> DataFrame:
+    """Export the calls with a ``customer_token`` in place of each phone number,
+    replacing an earlier export at ``path``, and read them back.
+
+    A customer keeps the token in later exports with the same secret. The secret
+    is part of the running query, so keep Spark's event logs as private as it.
+    """
+    token = keyed_token(F.col("customer_phone"), secret).alias("customer_token")
+    masked = calls.select(*[token if c == "customer_phone" else c for c in CALL_COLUMNS])
+    masked.write.mode("overwrite").parquet(path)
+    return calls.sparkSession.read.schema(masked.schema).parquet(path)
+
+
 def run_reports(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
     """Run the five reports, save each as one CSV in its row order and return
     (report_name, row_count) with the data rows actually written."""

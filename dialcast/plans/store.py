@@ -217,6 +217,10 @@ class CallStore:
                 live[c["segment"]] = frozenset()
         return live
 
+    def compacted_segments(self) -> set[str]:
+        """Segments that a compaction wrote."""
+        return {c["segment"] for c in self._commits() if c["action"] == COMPACT}
+
     def live_segments(self) -> tuple[bool, list[str]]:
         """(base still counts, segments of the current table) from the log."""
         live = self._live()
@@ -253,7 +257,7 @@ class CallStore:
     def latest_rejects(self) -> DataFrame:
         """The quarantined rejects of the most recent finished load."""
         commits = [c for c in self._commits() if c["action"] != COMPACT]
-        if not commits or commits[-1]["segment"] is None or commits[-1]["records_rejected"] == 0:
+        if not commits or commits[-1]["segment"] is None:
             return self.read_rejects([])
         return self.read_rejects([commits[-1]["segment"]])
 

@@ -1,82 +1,124 @@
 """JSON Lines payloads landed by a second dialer vendor.
 
-Each stored line should hold one JSON object with the ten record fields.
-Lines are parsed natively (``from_json`` with the declared all-text schema);
-a line that is not exactly one JSON object (empty, truncated, an array, a
-bare value, trailing text) is flagged corrupt and keeps no field values, so
-it is quarantined with its file and line number instead of failing the job.
+Each stored line should hold one JSON object with the ten record fields. A line
+that is not exactly one JSON object (empty, truncated, an array, a bare value,
+trailing text) is flagged corrupt and keeps no field values, so it is
+quarantined with its file and line number instead of failing the job.
+
+Spark's own JSON functions write numbers anew (1e9 becomes 1.0E9) and hide the
+types of unknown keys, so lines are read by Python's parser, in Arrow batches
+and once per line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialcast.operators.validation import judge
-from dialcast.schema import DUPLICATE, RECORD_FIELDS
+from dialcast.schema import DUPLICATE, RECORD_FIELDS, RECORD_SCHEMA
 
-_CORRUPT = "_corrupt_line"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS] + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
-_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PARSE_OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
 
-# A JSON number token.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+class Number(str):
+    """A JSON number as it was written."""
 
 
-def _strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+KINDS = {Number: "number", str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+ABSENT = "absent"
 
 
-def _is_complete(text: Column) -> Column:
-    """True when a text is one JSON value and nothing else: as the first item
-    of an array it leaves exactly the second one behind it."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT)
-    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "end"), F.lit(False))
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _top_level(text: Column) -> Column:
-    """The line without objects inside its object, down to a few levels."""
-    for _ in range(3):
-        text = F.regexp_replace(text, r"(?<=[:\[,]\s{0,9})\{[^{}]*\}", "null")
-    return text
+_PARSER = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=_no_number)
 
 
-def _as_written(field: str, parsed: Column, text: Column) -> Column:
-    """The field's text, keeping a number token exactly as written.
+def read_object(line: str | None) -> dict[str, Any] | None:
+    """The members of a line's JSON object, the last of repeated keys; None for any other line.
 
-    The JSON parser renders numbers canonically (1e9 becomes 1.0E9). When the
-    parsed value is numeric, the token after the field's key is taken from
-    ``text``, the line's top level, provided it denotes the same number.
+    Objects nested deeper than Python's recursion limit are not read.
     """
-    token = F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]", 1)
-    numeric = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z")
-    same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
-    too_large = parsed.isin('"Infinity"', '"-Infinity"') & (token != "")
-    # The line is searched only for values that look like rendered numbers.
-    return F.when(numeric, F.when(same, token).otherwise(parsed)).when(too_large, token).otherwise(parsed)
+    try:
+        value = _PARSER.decode(line or "")
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def value_text(value: Any) -> str | None:
+    """A JSON value as text: strings decoded, numbers as written, the others as compact JSON."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        # An escape may name half a character, which no UTF-8 text can hold.
+        return value.encode("utf-8", "replace").decode("utf-8")
+    return _json(value)
+
+
+def _json(value: Any) -> str:
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(key)}:{_json(item)}" for key, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False).encode("utf-8", "replace").decode("utf-8")
+
+
+def _record_fields(lines: pa.Array) -> pa.Array:
+    """The ten record fields of each line; null where it is corrupt."""
+    objects = map(read_object, lines.to_pylist())
+    records = [None if o is None else {f: value_text(o.get(f)) for f in RECORD_FIELDS} for o in objects]
+    return pa.array(records, pa.struct([(f, pa.string()) for f in RECORD_FIELDS]))
+
+
+def _key_kinds(lines: pa.Array) -> pa.Array:
+    """Each line's keys with the types of their values; record fields that it lacks are ``absent``."""
+    absent = dict.fromkeys(RECORD_FIELDS, ABSENT)
+    objects = map(read_object, lines.to_pylist())
+    kinds = [
+        None if o is None else list({**absent, **{value_text(key): KINDS[type(value)] for key, value in o.items()}}.items())
+        for o in objects
+    ]
+    return pa.array(kinds, pa.map_(pa.string(), pa.string()))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One raw record per stored line: source_file, line_no, is_corrupt and the
     ten fields as nullable text. Repeated lines stay repeated."""
-    text = _strip_ws(F.col("payload"))
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    with_parse = payloads.withColumn("_text", text).withColumn("_p", parsed).withColumn("_top", _top_level(F.col("_text")))
-    corrupt = (
-        F.col("_p").isNull()
-        | F.col(f"_p.{_CORRUPT}").isNotNull()
-        | ~(F.col("_text").startswith("{") & F.col("_text").endswith("}"))
-        | ~_is_complete(F.col("_text"))
+    read = F.arrow_udf(_record_fields, RECORD_SCHEMA)
+    return payloads.withColumn("_record", read("payload")).select(
+        "source_file", "line_no", F.col("_record").isNull().alias("is_corrupt"), "_record.*", "received_at", "payload"
     )
-    fields = [
-        F.when(~F.col("_is_corrupt"), _as_written(f, F.col(f"_p.{f}"), F.col("_top"))).alias(f) for f in RECORD_FIELDS
-    ]
-    return with_parse.withColumn("_is_corrupt", corrupt).select(
-        "source_file", "line_no", F.col("_is_corrupt").alias("is_corrupt"), *fields, "received_at", "payload"
+
+
+def payload_schema_drift(payloads: DataFrame) -> DataFrame:
+    """Which keys the stored lines hold with which value types, and when: one row
+    per key and type, over all lines that are not corrupt. Record fields that a
+    line lacks count as ``absent``."""
+    read = F.arrow_udf(_key_kinds, T.MapType(T.StringType(), T.StringType()))
+    keys = payloads.select("received_at", F.explode(read("payload")).alias("json_key", "value_type"))
+    return (
+        keys.groupBy("json_key", "value_type")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .select(
+            "json_key",
+            "value_type",
+            "line_count",
+            F.col("json_key").isin(*RECORD_FIELDS).alias("is_declared"),
+            "first_received_at",
+            "last_received_at",
+        )
     )
 
 

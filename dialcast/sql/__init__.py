@@ -13,6 +13,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _BASE = "calls_base"
+# What stands before this line defines other records under the name raw_calls.
+RECORDS = "-- calls of these records\n"
 
 
 def reference_names() -> list[str]:
@@ -31,6 +33,9 @@ def complete_statement(body: str) -> str:
     if body.startswith("-- standalone"):
         return body
     base = (_HERE / f"{_BASE}.sql").read_text().rstrip()
+    if RECORDS in body:
+        records, body = body.split(RECORDS)
+        base = f"{records.rstrip()},\n{base[base.index('WITH') + 4:].lstrip()}"
     lines = body.splitlines()
     first = 1 if lines and lines[0].startswith("--") else 0
     rest = "\n".join(lines[first:]).lstrip()
