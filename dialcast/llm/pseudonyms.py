@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+#: Digits of a long secret that are permuted together.
+LONGEST_PART = 128
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 
 _FOUND = re.compile(
     r"""(?ix)
     (?P<email> (?<![\w.+-]) \w [\w.+-]{0,63} @ (?:[a-z0-9-]{1,63}\.){1,8} [a-z]{2,24} (?![\w-]) )
-  | (?P<secret> (?<![0-9a-z]) [0-9a-f]{32,128} (?![0-9a-z]) )
-  | (?P<date> (?<![\w.-]) (?: \d{4}-\d\d-\d\d | \d\d[./]\d\d[./]\d{4} ) (?! [.-]?\d | \w) )
+  | (?P<secret> (?<![0-9a-z]) [0-9a-f]{32,} (?![0-9a-z]) )
+  | (?P<date> (?<![\w./-]) (?: \d{4}-\d\d?-\d\d? | \d{4}/\d\d?/\d\d? | \d\d?-\d\d?-\d{4} | \d\d?/\d\d?/\d{4}
+                             | \d\d?\.\d\d?\.\d{4} ) (?! [.-]?\d | / | \w) )
   | (?P<address> (?<![\w.-]) (?:\d{1,3}\.){3} \d{1,3} (?! \.?\d | \w) )
-  | (?P<card> (?<![\w.-]) \d{4} (?: [ -]?\d{4} ){2} [ -]? \d{1,7} (?! [.-]?\d | \w) )
+  | (?P<card> (?<![\w.-]) (?: \d{4} (?: [ -]?\d{4} ){2} [ -]? \d{1,7} | \d{4} [ -] \d{6} [ -] \d{4,5} ) (?! [.-]?\d | \w) )
   | (?P<social> (?<![\w.-]) \d{3}-\d\d-\d{4} (?! [.-]?\d | \w) )
   | (?P<phone> (?<![\w.-]) (?: \+\d{1,3}[ .-]? )? (?: \(\d{2,4}\) | \d{3} ) [ .-]? \d{3} [ .-] \d{4} (?! [.-]?\d | \w)
              | (?<![\w.-]) \+\d{9,15} (?! [.-]?\d | \w) )
@@ -102,20 +105,35 @@ def _address(value: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, permute(octets, [256] * 4, key, back))) if max(octets) < 256 else None
 
 
+def _read_date(value: str) -> tuple[str, datetime.date] | None:
+    """A date and the order of its parts. Day before month, unless only the other way is a date."""
+    parts = re.split("[-/.]", value)
+    for order in ("ymd",) if len(parts[0]) == 4 else ("dmy", "mdy"):
+        year, month, day = (int(parts[order.index(part)]) for part in "ymd")
+        try:
+            date = datetime.date(year, month, day)
+        except ValueError:
+            continue
+        return (order, date) if _FIRST_DAY <= date <= _LAST_DAY else None
+    return None
+
+
 def _date(value: str, key: bytes, back: bool) -> str | None:
-    order = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
-    try:
-        day = datetime.datetime.strptime(value, order).date()
-    except ValueError:
+    if (read := _read_date(value)) is None:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    days, number = (_LAST_DAY - _FIRST_DAY).days + 1, (day - _FIRST_DAY).days
-    while True:  # the next number of the cycle that is a day again
+    order, date = read
+    days, number = (_LAST_DAY - _FIRST_DAY).days + 1, (date - _FIRST_DAY).days
+    lengths = [len(part) for part in re.split("[-/.]", value)]
+    mark = value[lengths[0]]
+    while True:  # the next number of the cycle that is a date of this form again
         high, low = permute([number // 272, number % 272], [272, 272], key, back)
         number = high * 272 + low
         if number < days:
-            return (_FIRST_DAY + datetime.timedelta(number)).strftime(order)
+            other = _FIRST_DAY + datetime.timedelta(number)
+            parts = {"y": other.year, "m": other.month, "d": other.day}
+            texts = [f"{parts[part]:0{length}}" for part, length in zip(order, lengths, strict=True)]
+            if list(map(len, texts)) == lengths and _read_date(text := mark.join(texts)) == (order, other):
+                return text
 
 
 def _characters(value: str, key: bytes, back: bool) -> str:
@@ -132,9 +150,27 @@ def _email(value: str, key: bytes, back: bool) -> str:
     return f"{_characters(name, key, back)}@{domain}"
 
 
-def _secret(value: str, key: bytes, back: bool) -> str:
-    out = "".join(f"{d:x}" for d in permute([int(c, 16) for c in value], [16] * len(value), key, back))
-    return out.upper() if value.isupper() else out
+def _is_random(digits: str) -> bool:
+    """Whether hexadecimal digits vary as those of a key do."""
+    return len(set(digits)) >= 5
+
+
+def _secret(value: str, key: bytes, back: bool) -> str | None:
+    """Permute the digits, in parts of at most 128 where there are more."""
+    digits = value.lower()
+    if not _is_random(digits):
+        return None
+    size = -(-len(digits) // -(-len(digits) // LONGEST_PART))
+    parts = range(0, len(digits), size)
+    keys = [key if not start else blake2b(start.to_bytes(8, "little"), key=key, digest_size=32).digest() for start in parts]
+    while True:
+        changed = [
+            permute([int(c, 16) for c in digits[start : start + size]], [16] * len(digits[start : start + size]), part, back)
+            for start, part in zip(parts, keys, strict=True)
+        ]
+        digits = "".join(f"{d:x}" for part in changed for d in part)
+        if _is_random(digits):
+            return digits.upper() if value.isupper() else digits
 
 
 _KINDS: dict[str, Callable[[str, bytes, bool], str | None]] = {
@@ -177,7 +213,11 @@ def pseudonymise(
     ones in later runs, or leave it out for a random one. Returns one row per
     input row: the id, ``text`` with pseudonyms, ``n_replaced`` and ``kinds``
     (count per kind). A text that holds nothing stays as it is, null and empty
-    ones too. No rows give no rows.
+    ones too, and texts of any length are searched whole. Rows that share an id
+    are answered one by one; other columns are ignored. No rows give no rows.
+
+    Of ``12/11/1990`` the day is taken to come first, and the month where only
+    that is a date. Years are 1900 to 2099.
     """
     secret = secrets.token_bytes(32) if key is None else key
 
