@@ -27,6 +27,8 @@ RUN = 5
 COVERAGE = 0.75
 #: Items are compared in blocks of about so many characters, however many there are.
 BLOCK_CHARACTERS = 4 << 20
+#: Runs of items that are laid over texts together, unless a single text has more.
+ENTRIES_AT_ONCE = 1 << 20
 _SLOTS = 1 << 22
 #: Scripts written without spaces between words: each character is a word.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -98,38 +100,79 @@ class SeedTable:
         self.slots = np.zeros(_SLOTS, bool)
         self.slots[self.hashes % np.uint64(_SLOTS)] = True
 
-    def shared_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Longest shared runs of consecutive texts: rows of text, item, item start, doc start, length."""
+    def _distinct_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The table's runs in some texts: text, first entry of the run and number of
+        entries, once for each text, and all places in the text where it stands."""
         runs = combine_runs(tokens, RUN)
         hits = np.flatnonzero(self.slots[runs % np.uint64(_SLOTS)])
-        low = np.searchsorted(self.hashes, runs[hits], side="left")
-        counts = np.searchsorted(self.hashes, runs[hits], side="right") - low
         row = np.searchsorted(bounds, hits, side="right") - 1
-        counts[hits + RUN > bounds[row + 1]] = 0
-        entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        row, doc = np.repeat(row, counts), np.repeat(hits - bounds[row], counts)
-        owner, item = self.owners[entry], self.places[entry]
-        order = np.lexsort((item, doc - item, owner, row))
-        found = np.stack([row, owner, item, doc], 1)[order]
+        low = np.searchsorted(self.hashes, runs[hits], side="left")
+        entries = np.searchsorted(self.hashes, runs[hits], side="right") - low
+        real = np.flatnonzero((entries > 0) & (hits + RUN <= bounds[row + 1]))
+        real = real[np.lexsort((low[real], row[real]))]
+        row, low = row[real], low[real]
+        fresh = np.ones(len(real), bool)
+        fresh[1:] = (row[1:] != row[:-1]) | (low[1:] != low[:-1])
+        first = np.flatnonzero(fresh)
+        return row[first], low[first], entries[real][first], np.append(first, len(real)), hits[real] - bounds[row]
+
+    def shared_runs(self, tokens: np.ndarray, bounds: np.ndarray, coverage: float) -> Iterator[np.ndarray]:
+        """Longest shared runs of consecutive texts with the items that they may cover,
+        as rows of text, item, item start, doc start and length, some texts at a time.
+
+        A phrase can stand often in a text and in very many items. So each text's
+        different runs are first laid over the items, and only where they could
+        cover enough are all places in the text looked at.
+        """
+        row, low, entries, spans, places = self._distinct_runs(tokens, bounds)
+        total = np.append(0, np.cumsum(entries))
+        begin = 0
+        while begin < len(row):
+            end = int(np.searchsorted(total, total[begin] + ENTRIES_AT_ONCE, side="right")) - 1
+            if end < len(row):  # whole texts only
+                end = int(np.searchsorted(row, row[end]))
+            if end <= begin:
+                end = int(np.searchsorted(row, row[begin], side="right"))
+            run = np.repeat(np.arange(begin, end), entries[begin:end])
+            entry = low[run] + np.arange(len(run)) - (total[run] - total[begin])
+            owner, item = self.owners[entry], self.places[entry]
+            order = np.lexsort((item, owner, row[run]))
+            run, owner, item = run[order], owner[order], item[order]
+            fresh = np.ones(len(run), bool)
+            fresh[1:] = (owner[1:] != owner[:-1]) | (row[run[1:]] != row[run[:-1]])
+            pairs = np.flatnonzero(fresh)
+            words = np.minimum(np.diff(item, append=0), RUN)
+            words[np.append(pairs[1:], len(run)) - 1] = RUN
+            enough = np.add.reduceat(words, pairs) >= coverage * self.words[owner[pairs]]
+            kept = np.repeat(enough, np.diff(pairs, append=len(run)))
+            yield self._join_runs(row, run[kept], owner[kept], item[kept], spans, places)
+            begin = end
+
+    @staticmethod
+    def _join_runs(
+        row: np.ndarray, run: np.ndarray, owner: np.ndarray, item: np.ndarray, spans: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Every place of each run in its text, neighbouring ones joined to longer runs."""
+        times = spans[run + 1] - spans[run]
+        place = np.repeat(spans[run] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        found = np.stack([np.repeat(row[run], times), np.repeat(owner, times), np.repeat(item, times), places[place]], 1)
+        found = found[np.lexsort((found[:, 2], found[:, 3] - found[:, 2], found[:, 1], found[:, 0]))]
         fresh = np.ones(len(found), bool)
         fresh[1:] = (np.diff(found, axis=0) != [0, 0, 1, 1]).any(1)
         starts = np.flatnonzero(fresh)
-        lengths = np.diff(starts, append=len(found)) + RUN - 1
-        return np.column_stack([found[starts], lengths])
+        return np.column_stack([found[starts], np.diff(starts, append=len(found)) + RUN - 1])
 
     def covered(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, list[Tile]]]:
         """(row, item, tiles) for every text that covers enough of an item."""
         for first, tokens, bounds in _word_blocks(texts):
-            runs = self.shared_runs(tokens, bounds)
-            pair = np.ones(len(runs), bool)
-            pair[1:] = (runs[1:, :2] != runs[:-1, :2]).any(1)
-            for part in np.split(runs, np.flatnonzero(pair)[1:]) if len(runs) else []:
-                row, item = part[0, :2].tolist()
-                needed = coverage * self.words[item]
-                if part[:, 4].sum() >= needed:
+            for runs in self.shared_runs(tokens, bounds, coverage):
+                pair = np.ones(len(runs), bool)
+                pair[1:] = (runs[1:, :2] != runs[:-1, :2]).any(1)
+                for part in np.split(runs, np.flatnonzero(pair)[1:]) if len(runs) else []:
+                    row, item = part[0, :2].tolist()
                     matches = [Tile(*m) for m in part[:, 2:].tolist()]
                     tiles = tile(matches, int(self.words[item]), int(bounds[row + 1] - bounds[row]))
-                    if sum(t.length for t in tiles) >= needed:
+                    if sum(t.length for t in tiles) >= coverage * self.words[item]:
                         yield first + row, item, tiles
 
 
@@ -151,10 +194,12 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Words are runs
     of letters and digits, A-Z lowered, and single characters in scripts written
-    without spaces, such as Chinese, Japanese and Thai. Returns one row per such pair of rows:
-    doc_id, item_id, ``item_words``, ``covered_words``, ``coverage`` and
-    ``n_tiles``. Clean documents have no row, nor have null or empty texts, nor
-    items of fewer than five words, which any text may hold by chance.
+    without spaces, such as Chinese, Japanese and Thai. Returns one row per such
+    pair of rows: doc_id, item_id, ``item_words``, ``covered_words``, ``coverage``
+    and ``n_tiles``. Clean documents have no row, nor have null or empty texts, nor
+    items of fewer than five words, which any text may hold by chance. Texts of any
+    length are compared whole, other columns are ignored, and an empty table on
+    either side gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

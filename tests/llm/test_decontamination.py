@@ -4,7 +4,7 @@ import re
 import pyarrow as pa
 
 from dialcast.llm import decontamination
-from dialcast.llm.decontamination import RUN, SeedTable, Tile, find_contaminated
+from dialcast.llm.decontamination import RUN, SeedTable, Tile, _word_blocks, find_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -83,3 +83,14 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert find_contaminated(documents(spark, []), benchmark).collect() == []
     assert find_contaminated(documents(spark, ["a b c d e f"]), benchmark.limit(0)).collect() == []
+
+
+def test_a_phrase_of_very_many_items_costs_little():
+    phrase = "which of the following statements is true"
+    rng = random.Random(1)
+    items = [(i, f"{phrase} " + " ".join(str(rng.random()) for _ in range(20))) for i in range(8000)]
+    seeds = SeedTable(items)
+    text = " ".join(f"{phrase} {'x y z ' * 10} {i}" for i in range(1200))
+    tokens, bounds = next(_word_blocks(pa.array([text])))[1:]
+    assert sum(len(runs) for runs in seeds.shared_runs(tokens, bounds, 0.75)) == 0
+    assert [found[1] for found in seeds.covered(pa.array([text, text + items[77][1]]), 0.75)] == [77]
