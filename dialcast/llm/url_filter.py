@@ -56,8 +56,9 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: floa
     """Trust and distrust of every host that either reaches.
 
     ``links`` has source and target, each pair once; ``seeds`` has host,
-    ``allowed`` and ``blocked`` page counts. Each kind of rank starts from its
-    seeds by share and adds up to 1 at most.
+    ``allowed`` and ``blocked`` page counts. Both kinds of rank start from these
+    counts on one scale, so that they can be compared on any host, and add up to 1
+    at most.
     """
     scratch = scratch_dir(links.sparkSession, "host-ranks")
     read = links.sparkSession.read.parquet
@@ -71,11 +72,10 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: floa
     counts = seeds.select(
         "host", F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "pages")
     ).where("pages > 0")
-    totals = counts.groupBy("kind").agg(F.sum("pages").alias("total"))
-    counts.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("rank")).write.parquet(
-        f"{scratch}/seeds"
-    )
-    start = read(f"{scratch}/seeds")
+    counts.write.parquet(f"{scratch}/seeds")
+    counts = read(f"{scratch}/seeds")
+    total = counts.agg(F.sum("pages")).first()[0] or 1
+    start = counts.select("kind", "host", (F.col("pages") / total).alias("rank"))
 
     ranks = start
     for step in range(1, steps + 1):

@@ -66,7 +66,7 @@ def test_ranks_match_a_dense_computation(spark):
     )
     found = {r.host: (r.trust, r.distrust) for r in found.collect()}
     for side, edges in ((0, links), (1, [(b, a) for a, b in links])):
-        total = sum(n[side] for n in seeds.values())
+        total = sum(map(sum, seeds.values()))
         start = {h: seeds.get(h, (0, 0))[side] / total for h in "abcd"}
         rank = dict(start)
         for _ in range(6):
@@ -78,5 +78,14 @@ def test_ranks_match_a_dense_computation(spark):
             assert found.get(host, (0.0, 0.0))[side] == pytest.approx(rank[host], abs=1e-12)
 
 
+def test_other_hosts_do_not_move_a_hosts_threshold(spark):
+    mixed = [(i, f"http://a.org/{i}", None, None, None) for i in range(3)] + [(3, "http://a.org/bad/", None, None, None)]
+    mixed.append((4, "http://a.org", None, None, None))
+    rules = {"a.org/bad": "block", "b.com/": "allow", **{f"a.org/{i}": "allow" for i in range(3)}}
+    for others in (0, 40):
+        rows = mixed + [(10 + i, "http://b.com/", None, None, None) for i in range(others)]
+        assert {r.page_id: r.verdict for r in judge_pages(pages(spark, rows), rules).collect()}[4] == "allow"
+
+
 def test_no_pages(spark):
     assert judge_pages(pages(spark, []), RULES).collect() == []
