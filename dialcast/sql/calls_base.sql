@@ -31,7 +31,7 @@ verdicts AS (
              WHEN j.is_bad THEN 'bad_type' END AS reason
     FROM judged j
 ),
-parsed AS (
+parsed_copies AS (
     SELECT *,
         start_utc + INTERVAL 330 MINUTE AS local_start,
         end_utc + INTERVAL 330 MINUTE AS local_end,
@@ -58,8 +58,9 @@ copies AS (
         CASE WHEN duration < 60 THEN 'short' WHEN duration <= 300 THEN 'medium' ELSE 'long' END AS duration_bucket,
         amount IS NULL AS is_amount_imputed,
         seq, received_at, source_file, reason
-    FROM parsed
+    FROM parsed_copies
 ),
+parsed AS (SELECT * FROM parsed_copies WHERE reason IS NULL),
 calls AS (
     SELECT * EXCLUDE (seq, received_at, source_file, reason) FROM copies WHERE reason IS NULL
 )
