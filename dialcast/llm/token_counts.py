@@ -1,4 +1,4 @@
-"""Token counts of whole texts, without shuffling any piece of text.
+"""Token counts of whole texts; of their pieces only a bounded summary per task is shuffled.
 
 Two tiers answer for nearly every piece: a compact table of the corpus's most
 frequent pieces, which every task gets by broadcast, and a cache that each
@@ -11,13 +11,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialcast.llm.token_cache import LONGEST_KEPT, PieceCache, read_definition, texts_as_bytes, worker_cache
+from dialcast.session import scratch_dir
 
 #: Entries of the broadcast table: at most 64 bytes each, so 8 MB of text.
 FREQUENT_PIECES = 1 << 17
@@ -28,10 +28,8 @@ COUNTED_AT_ONCE = 1 << 20
 def frequent_pieces(texts: DataFrame, size: int = FREQUENT_PIECES) -> list[bytes]:
     """White-space separated pieces that are at least one in ``size`` over all of ``texts``.
 
-    Each task counts its own texts and hands on one summary of at most ``size``
-    pieces that it saw more than once; when its counter is full, the rarer half of
-    it is forgotten. Summaries are merged pair by pair up a tree and keep their
-    size. What they forget only costs time later.
+    Each task counts its own texts and hands on a summary of at most ``size``
+    pieces that it saw more than once; when its counter is full, the rarer half of it is forgotten.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,19 +40,17 @@ def frequent_pieces(texts: DataFrame, size: int = FREQUENT_PIECES) -> list[bytes
                 if len(counts) > COUNTED_AT_ONCE:
                     counts = Counter(dict(counts.most_common(COUNTED_AT_ONCE // 2)))
         top = [(piece, n) for piece, n in counts.most_common(size) if n > 1 and len(piece) <= LONGEST_KEPT]
-        summary = [b" ".join(piece for piece, _ in top)], [np.array([n for _, n in top], "<i8").tobytes()]
-        yield pa.RecordBatch.from_arrays([pa.array(column, pa.binary()) for column in summary], ["pieces", "counts"])
-
-    def merge(one: Counter[bytes], other: Counter[bytes]) -> Counter[bytes]:
-        one.update(other)
-        return Counter(dict(one.most_common(size))) if len(one) > size else one
-
-    def unpack(row: Row) -> Counter[bytes]:
-        return Counter(dict(zip(bytes(row.pieces).split(), np.frombuffer(row.counts, "<i8").tolist(), strict=True)))
-
-    summaries = texts.mapInArrow(summarise, "pieces binary, counts binary").rdd.map(unpack)
-    counts = summaries.treeAggregate(Counter(), merge, merge, depth=3)
-    return sorted(piece for piece, n in counts.items() if n * size >= counts.total())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
+        )
+
+    spark, path = texts.sparkSession, scratch_dir(texts.sparkSession, "frequent-pieces")
+    counts = texts.mapInArrow(summarise, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # No more than ``size`` pieces can each have such a share of the total.
+    return sorted(bytes(row.piece) for row in counts.where(F.col("n") * size >= total).select("piece").collect())
 
 
 def count_tokens(
