@@ -2,6 +2,7 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from dialcast.functions.values import (
+    customer_number,
     duration_bucket,
     is_valid_language,
     is_valid_outcome,
@@ -15,6 +16,7 @@ from dialcast.functions.draws import draw, draw_int
 from dialcast.functions.masking import keyed_token
 
 __all__ = [
+    "customer_number",
     "draw",
     "draw_int",
     "duration_bucket",

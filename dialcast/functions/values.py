@@ -16,6 +16,9 @@ CALL_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9
 # fraction), optional exponent; surrounding blanks are allowed.
 AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+# Ten digits that are not all 0, with or without the country code.
+PHONE_PATTERN = r"^(?:\+91)?(?!0{10})([0-9]{10})\z"
+
 # Retry flag spellings, compared after trimming and lower-casing.
 RETRY_TRUE = ("true", "t", "yes", "y", "1")
 RETRY_FALSE = ("false", "f", "no", "n", "0")
@@ -51,6 +54,11 @@ def parse_retry_flag(c) -> Column:
     return F.when(word.isin(*RETRY_TRUE), F.lit(True)).when(word.isin(*RETRY_FALSE), F.lit(False))
 
 
+def customer_number(c) -> Column:
+    """The ten digits of a phone text, however blanks and +91 are written; null for any other text."""
+    return F.nullif(F.regexp_extract(F.translate(_col(c), " ", ""), PHONE_PATTERN, 1), F.lit(""))
+
+
 def is_valid_outcome(c) -> Column:
     return _col(c).isin(*VALID_OUTCOMES)
 

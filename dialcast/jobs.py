@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialcast.operators import (
+    comparison,
     customers,
     enrich,
     history,
@@ -27,7 +28,8 @@ from dialcast.operators import (
     synthetic,
     validation,
 )
-from dialcast.plans import corrections, etl, exports, feeds, recovery, summary
+from dialcast.operators.erasure import Sources
+from dialcast.plans import corrections, erasure, etl, exports, feeds, recovery, summary, withdrawal
 from dialcast.plans.store import CallStore
 from dialcast.schema import CALL_COLUMN_FIELDS, CALL_COLUMNS, RECORD_FIELDS
 from dialcast.session import scratch_dir
@@ -259,6 +261,23 @@ def attempts_to_first_connect(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def customer_phone_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which customer number each phone text of the calls stands for."""
+    return customers.customer_phone_map(calls_table(spark, base_dir, "customer_phone"))
+
+
+def contact_limit_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls to customers who had been called seven times or more in the seven days before."""
+    return customers.contact_limit_breaches(
+        calls_table(spark, base_dir, "agent_id", "call_id", "customer_phone", "start_time_ist")
+    )
+
+
+def double_logged_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls of both feeds to one customer that run at the same time under different ids."""
+    return customers.double_logged_calls(load_all_feeds(spark, base_dir))
+
+
 # -- phone lines ---------------------------------------------------------------------------
 def peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.peak_concurrent_calls(
@@ -414,6 +433,25 @@ def load_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.load_all_feeds(store, tables.raw_calls(spark, base_dir), tables.call_payloads(spark, base_dir))
 
 
+def reload_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a full load would add to, remove from and change in the loaded calls; nothing is loaded."""
+    return comparison.table_changes(tables.loaded_calls(spark, base_dir), calls_table(spark, base_dir))
+
+
+def withdraw_source_files(spark: SparkSession, base_dir: str, file_text: str = "/hr=14/") -> DataFrame:
+    """Load the raw records, then take some landing files back out; returns the table."""
+    store, raw = _store(spark, base_dir, "withdrawal"), tables.raw_calls(spark, base_dir)
+    etl.stage_call_load(store, raw).commit()
+    return withdrawal.withdraw_source_files(store, raw, file_text)
+
+
+def erase_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase the most-called customers from copies of the stored records and the calls table."""
+    names = Sources._fields
+    sources = Sources(*[tables.read_table(spark, base_dir, name) for name in names])
+    return erasure.erase_customers(sources, top_customers(spark, base_dir), scratch_dir(spark, "erasure"))
+
+
 def recover_rejected_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw records, then repair what was rejected for its spelling; returns the calls won back."""
     store, raw = _store(spark, base_dir, "recovery"), tables.raw_calls(spark, base_dir)

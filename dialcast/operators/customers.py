@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialcast.functions import pct_half_up
+from dialcast.functions import customer_number, pct_half_up
 
 SECONDS_PER_DAY = 86400
+#: Stretches of time last two to the power of these seconds: 17 minutes to longer than any call.
+STRETCH_BITS = (10, 16, 22, 28, 34, 40)
 
 
 def _epoch(col: str):
@@ -181,3 +183,108 @@ def attempts_to_first_connect(calls: DataFrame, chunk: int = 100_000) -> DataFra
     return rows.select("attempt_no", F.col("tried").alias("customers_tried"), reached.alias("customers_reached")).withColumn(
         "reach_rate_pct", pct_half_up("customers_reached", "customers_tried")
     )
+
+
+def customer_phone_map(calls: DataFrame) -> DataFrame:
+    """Every phone text of the calls with the customer number that it stands for.
+
+    ``calls`` counts the calls with exactly this text, ``spellings`` the texts
+    that share its number. Texts that name no number have null for both.
+    """
+    texts = calls.groupBy("customer_phone").agg(F.count(F.lit(1)).alias("calls"))
+    numbered = texts.withColumn("customer_number", customer_number("customer_phone"))
+    # Texts without a number get a key of their own, so they don't meet in one task.
+    same = Window.partitionBy(F.coalesce("customer_number", F.concat(F.lit(" "), F.col("customer_phone"))))
+    spellings = F.when(F.col("customer_number").isNotNull(), F.count(F.lit(1)).over(same))
+    return numbered.select("customer_phone", "customer_number", "calls", spellings.alias("spellings"))
+
+
+def contact_limit_breaches(
+    calls: DataFrame, limit: int = 7, period_seconds: int = 7 * SECONDS_PER_DAY, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Calls to customers who had been called ``limit`` times or more in the period before.
+
+    The period slides with each call and includes its first second. Earlier
+    calls with the same start are those with a smaller ``call_id``. What lies in
+    a period is the difference of two running totals, one at the call and one at
+    the period's begin, so no step compares calls with each other.
+    """
+    numbered = calls.select(
+        "call_id",
+        customer_number("customer_phone").alias("customer_number"),
+        "agent_id",
+        "start_time_ist",
+        _epoch("start_time_ist").alias("t"),
+    ).where(F.col("customer_number").isNotNull())
+    seconds = numbered.groupBy("customer_number", "t").agg(F.count(F.lit(1)).alias("n"))
+    at_call = F.struct(F.col("t").alias("at"), F.col("n").alias("calls"), F.lit(1).alias("sign"))
+    at_begin = F.struct((F.col("t") - period_seconds).alias("at"), F.lit(0).cast("long").alias("calls"), F.lit(-1).alias("sign"))
+    marks = seconds.select("customer_number", "t", "n", F.inline(F.array(at_call, at_begin))).withColumn(
+        "bucket", F.floor(F.col("at") / bucket_seconds)
+    )
+    by_bucket = Window.partitionBy("customer_number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        marks.groupBy("customer_number", "bucket")
+        .agg(F.sum("calls").alias("calls"))
+        .select("customer_number", "bucket", F.coalesce(F.sum("calls").over(by_bucket), F.lit(0)).alias("carried"))
+    )
+    inside = Window.partitionBy("customer_number", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    totals = marks.withColumn("inside", F.coalesce(F.sum("calls").over(inside), F.lit(0))).join(
+        carried, ["customer_number", "bucket"]
+    )
+    busy = (
+        totals.groupBy("customer_number", "t", "n")
+        .agg(F.sum(F.col("sign") * (F.col("inside") + F.col("carried"))).alias("before"))
+        .where(F.col("before") + F.col("n") > limit)
+    )
+    in_second = F.row_number().over(Window.partitionBy("customer_number", "t").orderBy("call_id")) - 1
+    return (
+        numbered.join(busy.drop("n"), ["customer_number", "t"])
+        .withColumn("calls_before", (F.col("before") + in_second).cast("long"))
+        .where(F.col("calls_before") >= limit)
+        .select("call_id", "customer_number", "agent_id", "start_time_ist", "calls_before")
+    )
+
+
+def double_logged_calls(calls: DataFrame) -> DataFrame:
+    """Pairs of calls with one customer that run at the same time.
+
+    A call lasts up to, but not including, its end; calls without a positive
+    duration and phones that name no number are left out. A call is looked up by
+    the moment at which another starts: it stands in the one or two stretches of
+    time that it touches, which are as long as its duration asks for, so neither
+    a busy phone nor a call that was never closed makes long lists.
+    """
+    lasting = calls.where(F.col("call_duration_seconds") > 0).select(
+        customer_number("customer_phone").alias("customer_number"),
+        "call_id",
+        "agent_id",
+        _epoch("start_time_ist").alias("begin"),
+        _epoch("end_time_ist").alias("end"),
+    )
+    lasting = lasting.where(F.col("customer_number").isNotNull())
+    length = F.col("end") - F.col("begin")
+    bits = F.coalesce(*[F.when(length <= 1 << b, F.lit(b)) for b in STRETCH_BITS])
+    first = lasting.withColumn("bits", bits).select(
+        "customer_number",
+        "bits",
+        F.explode(F.expr("sequence(shiftright(begin, bits), shiftright(end - 1, bits))")).alias("stretch"),
+        F.struct("begin", "call_id", "end", "agent_id").alias("first"),
+    )
+    second = lasting.withColumn("bits", F.explode(F.array(*map(F.lit, STRETCH_BITS)))).select(
+        "customer_number",
+        "bits",
+        F.expr("shiftright(begin, bits)").alias("stretch"),
+        F.struct("begin", "call_id", "end", "agent_id").alias("second"),
+    )
+    earlier = F.struct("first.begin", "first.call_id") < F.struct("second.begin", "second.call_id")
+    pairs = first.join(second, ["customer_number", "bits", "stretch"]).where(
+        earlier & (F.col("second.begin") < F.col("first.end"))
+    )
+    return pairs.select(
+        F.col("first.call_id").alias("first_call_id"),
+        F.col("second.call_id").alias("second_call_id"),
+        "customer_number",
+        (F.least("first.end", "second.end") - F.col("second.begin")).alias("overlap_seconds"),
+        F.col("first.agent_id").eqNullSafe(F.col("second.agent_id")).alias("same_agent"),
+    )

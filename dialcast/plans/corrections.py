@@ -13,8 +13,11 @@ from dialcast.schema import CALL_COLUMNS, DEFAULT_ZONE
 from dialcast.session import scratch_dir
 
 
-def stage_calls(store: CallStore, changed: DataFrame, processed: int, rejected: int, segment: str) -> StagedLoad:
-    """Stage new values of calls, whether the table holds them yet or not.
+def stage_calls(
+    store: CallStore, changed: DataFrame, processed: int, rejected: int, segment: str, removed: DataFrame | None = None
+) -> StagedLoad:
+    """Stage new values of calls, whether the table holds them yet or not, and
+    take the calls whose ids are in ``removed`` out of it.
 
     Only calls whose values really differ are written, and only the dates that
     they leave or enter are written anew: one call moves between two dates when
@@ -26,15 +29,20 @@ def stage_calls(store: CallStore, changed: DataFrame, processed: int, rejected:
     pairs = changed.select("call_id", new.alias("new")).join(current.select("call_id", old.alias("old")), "call_id", "left")
     path = scratch_dir(spark, "changes")
     differing = pairs.where(~F.col("new").eqNullSafe(F.col("old")))
-    differing.select("new.*", F.col("old.call_date").alias("old_date")).write.parquet(path)
+    changes = differing.select("new.*", F.col("old.call_date").alias("old_date"), F.lit(False).alias("leaves"))
+    if removed is not None:
+        leaving = current.join(removed, "call_id", "left_semi").select(*CALL_COLUMNS)
+        changes = changes.unionByName(leaving.withColumns({"old_date": F.col("call_date"), "leaves": F.lit(True)}))
+    changes.write.parquet(path)
     changes = spark.read.parquet(path)
     # One row per calendar date at most.
     touched = changes.select(F.explode(F.array("call_date", "old_date")).alias("d")).where("d is not null").distinct()
     dates = sorted(row.d for row in touched.collect())
+    written = changes.where(~F.col("leaves"))
     if dates:
         staying = current.where(F.col("call_date").isin(*dates)).join(changes.select("call_id"), "call_id", "left_anti")
-        store.write_calls(staying.unionByName(changes.select(*CALL_COLUMNS)), segment)
-    return StagedLoad(store, [Commit(processed, rejected, changes.count(), REWRITE, segment, dates=tuple(dates))])
+        store.write_calls(staying.unionByName(written.select(*CALL_COLUMNS)), segment)
+    return StagedLoad(store, [Commit(processed, rejected, written.count(), REWRITE, segment, dates=tuple(dates))])
 
 
 def stage_call_corrections(store: CallStore, raw: DataFrame, zone: str = DEFAULT_ZONE) -> StagedLoad:

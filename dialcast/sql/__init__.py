@@ -2,7 +2,8 @@
 
 Each ``<job>.sql`` file is the body of one query. Unless its first line is
 ``-- standalone`` it continues ``calls_base.sql``, which defines the verdicts
-and the curated calls straight from the validation rules. Tests run these
+and the curated calls straight from the validation rules, or builds on the
+results of other jobs. Tests run these
 statements in DuckDB over the same Parquet tables and compare the results
 with the Spark jobs.
 """
@@ -15,6 +16,8 @@ _HERE = Path(__file__).parent
 _BASE = "calls_base"
 # What stands before this line defines other records under the name raw_calls.
 RECORDS = "-- calls of these records\n"
+# A body that begins with this and the names of other jobs selects from their results.
+RESULTS = "-- over the results of "
 
 
 def reference_names() -> list[str]:
@@ -32,6 +35,10 @@ def complete_statement(body: str) -> str:
     continuing the shared definitions of verdicts and calls."""
     if body.startswith("-- standalone"):
         return body
+    if body.startswith(RESULTS):
+        names, rest = body[len(RESULTS) :].split("\n", 1)
+        results = ",\n".join(f"{name} AS (\n{reference_sql(name)})" for name in names.split(", "))
+        return f"WITH {results}\n{rest}"
     base = (_HERE / f"{_BASE}.sql").read_text().rstrip()
     if RECORDS in body:
         records, body = body.split(RECORDS)
