@@ -4,9 +4,9 @@
     UNION ALL
     SELECT call_id, replace(customer_phone, ' ', '') FROM loaded_calls
     UNION ALL
-    SELECT json_extract_string(payload, '$.call_id'), replace(json_extract_string(payload, '$.customer_phone'), ' ', '')
-    FROM call_payloads
-    WHERE COALESCE(CASE WHEN json_valid(payload) THEN json_type(payload) END, '') = 'OBJECT'
+    SELECT json_extract_string(o, '$.call_id'), replace(json_extract_string(o, '$.customer_phone'), ' ', '')
+    FROM (SELECT CASE WHEN json_valid(payload) THEN payload END AS o FROM call_payloads)
+    WHERE json_type(o) = 'OBJECT'
 ),
 requested AS (SELECT replace(customer_phone, ' ', '') AS t FROM top_customers)
 SELECT * FROM load_all_feeds
