@@ -253,7 +253,8 @@ def double_logged_calls(calls: DataFrame) -> DataFrame:
     duration and phones that name no number are left out. A call is looked up by
     the moment at which another starts: it stands in the one or two stretches of
     time that it touches, which are as long as its duration asks for, so neither
-    a busy phone nor a call that was never closed makes long lists.
+    a busy phone nor a call that was never closed makes long lists. The other
+    call is looked up once for each length that the calls ask for.
     """
     lasting = calls.where(F.col("call_duration_seconds") > 0).select(
         customer_number("customer_phone").alias("customer_number"),
@@ -265,13 +266,14 @@ def double_logged_calls(calls: DataFrame) -> DataFrame:
     lasting = lasting.where(F.col("customer_number").isNotNull())
     length = F.col("end") - F.col("begin")
     bits = F.coalesce(*[F.when(length <= 1 << b, F.lit(b)) for b in STRETCH_BITS])
+    used = sorted(r.bits for r in lasting.select(bits.alias("bits")).distinct().collect() if r.bits)  # as many as STRETCH_BITS at most
     first = lasting.withColumn("bits", bits).select(
         "customer_number",
         "bits",
         F.explode(F.expr("sequence(shiftright(begin, bits), shiftright(end - 1, bits))")).alias("stretch"),
         F.struct("begin", "call_id", "end", "agent_id").alias("first"),
     )
-    second = lasting.withColumn("bits", F.explode(F.array(*map(F.lit, STRETCH_BITS)))).select(
+    second = lasting.withColumn("bits", F.explode(F.array(*map(F.lit, used or STRETCH_BITS[:1])))).select(
         "customer_number",
         "bits",
         F.expr("shiftright(begin, bits)").alias("stretch"),

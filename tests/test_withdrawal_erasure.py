@@ -94,6 +94,13 @@ def test_limits_and_overlaps_match_all_pairs(spark):
     assert len(rows) == len(pairs) and {(r.first_call_id, r.second_call_id): r.overlap_seconds for r in rows} == pairs
 
 
+def test_overlaps_are_looked_up_by_lengths_in_use(spark):
+    calls = calls_frame(spark, [("a", "9000000001", 0, 60), ("b", "9000000001", 30, 90), ("c", "9000000001", 90, 95)])
+    pairs = double_logged_calls(calls)
+    assert [(r.first_call_id, r.second_call_id, r.overlap_seconds) for r in pairs.collect()] == [("a", "b", 30)]
+    assert "explode([10])" in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_changes_name_columns_in_order(spark):
     schema = "call_id string, x double, y string"
     old = spark.createDataFrame([("same", float("nan"), None), ("gone", 1.0, "a"), ("both", 0.0, None), ("one", -0.0, "a")], schema)
