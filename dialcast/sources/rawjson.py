@@ -46,10 +46,11 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     exploded = files.select(
         "source_file", "_mtime", F.posexplode(elements).alias("pos", "element")
     )
-    fields = F.from_json(F.col("element"), RECORD_SCHEMA)
-    return exploded.select(
+    # A row of its own per record: picking fields from the parsed text would parse it once for each.
+    records = exploded.select("pos", "source_file", "_mtime", F.inline(F.array(F.from_json("element", RECORD_SCHEMA))))
+    return records.select(
         F.col("pos").cast("bigint").alias("seq"),
         "source_file",
         F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_mtime")), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("received_at"),
-        *[fields[f].alias(f) for f in RECORD_SCHEMA.fieldNames()],
+        *RECORD_SCHEMA.fieldNames(),
     )

@@ -167,6 +167,20 @@ def test_read_json_array_keeps_order_and_text(spark, tmp_root):
     assert verdicts == {0: None, 1: "missing_field", 2: "duplicate"}
 
 
+def test_read_json_array_parses_each_record_once(spark, tmp_root):
+    from dialcast.sources.rawjson import read_json_array
+
+    # Made-up hand-off file: elements that are no records become records without fields.
+    path = Path(tmp_root) / "batch.json"
+    path.write_text('[{"call_id": "C1", "language": 5}, null, "text", 7]')
+    raw = read_json_array(spark, str(path))
+    assert [(r.seq, r.call_id, r.language) for r in raw.orderBy("seq").collect()] == [
+        (0, "C1", "5"), (1, None, None), (2, None, None), (3, None, None)
+    ]
+    # One for the array, one for its records.
+    assert raw._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
 def test_many_copies_expand_in_chunks(spark):
     good = LINES[0]
     # Made-up store where one line was saved 25 times and another once.
