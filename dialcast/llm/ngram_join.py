@@ -9,11 +9,15 @@ matrix with its transpose. Sizes alone rule out nearly all of it:
 2. How many of its rarest n-grams a document shares, and how far down the
    common order they reach, bounds its overlap with each other document. By this
    bound and the sizes, most documents have no possible partner in their bucket
-   and leave it. Only for the others are all n-grams fetched.
-3. A document of whose n-grams less than three quarters occur in another one of
+   and leave it.
+3. The others are compared by sketches, a bit or two for each n-gram, in which two
+   sets differ at most in as many places as they have n-grams not in common. So a
+   passage that many texts quote does not keep them. Only for what then still has
+   a possible partner are all n-grams fetched.
+4. A document of whose n-grams less than three quarters occur in another one of
    the bucket is discarded. The overlaps of the rest are counted by matrix
    products over blocks of columns.
-4. A large bucket is cut into blocks of documents, and each pair of blocks is a
+5. A large bucket is cut into blocks of documents, and each pair of blocks is a
    task of its own.
 
 Equal sets are one node throughout, so copies of a text cost nothing here.
@@ -39,13 +43,13 @@ PERCENT = 75
 #: Counters of how common n-grams are. They only set an order, so that common
 #: ones come last; several n-grams may share one.
 _COUNTERS = 1 << 20
+_COLUMNS = 4096
+_ROWS = 256
 #: Bits in the map of documents whose n-grams are needed; false hits cost time only.
 _MAP_BITS = 1 << 22
 #: A block of a bucket holds about so many n-grams and documents.
 BLOCK_GRAMS = 2_000_000
 BLOCK_DOCUMENTS = 2_000
-_COLUMNS = 4096
-_ROWS = 256
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,25 +63,50 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nda
         yield first, grams, bounds, counts, nodes
 
 
+def sketches(grams: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Per set of n-grams, whether an odd number of them falls to each bit.
+
+    A set has at least as many bits as n-grams, a power of two. Laying the halves
+    of a sketch over each other by exclusive or gives the one of half the size.
+    """
+    counts = np.diff(bounds)
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(counts, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    rows = np.repeat(np.arange(len(counts)), counts)
+    places = (grams & (bits[rows] - 1).astype(np.uint64)).astype(np.int64) + (ends - bits)[rows]
+    odd = np.bincount(places, minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(bool), bitorder="little").tobytes()
+    return [packed[(end - size) // 8 : end // 8] for end, size in zip(ends.tolist(), bits.tolist(), strict=True)]
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
 def _count_grams(texts: DataFrame) -> np.ndarray:
-    """How often n-grams occur, over all documents, in a fixed number of counters."""
+    """How often n-grams occur, over all documents, in a fixed number of counters.
+
+    Tasks hand on their counters in runs of ``_COLUMNS``, which are added up apart.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
             for _, grams, *_ in _sets(batch.column(0)):
                 counters += np.bincount((grams >> np.uint64(44)).astype(np.int64), minlength=_COUNTERS)
-        packed = np.minimum(counters, 2**32 - 1).astype("<u4").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["counters"])
+        packed = np.minimum(counters, 2**31 - 1).astype("<i4")
+        runs = [packed[first : first + _COLUMNS].tobytes() for first in range(0, _COUNTERS, _COLUMNS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(runs)), pa.int64()), pa.array(runs, pa.binary())], ["run", "counters"])
 
-    parts = texts.select("text").mapInArrow(count, "counters binary").rdd
-    counted = parts.map(lambda row: np.frombuffer(row.counters, "<u4").astype(np.int64))
-    total = counted.treeAggregate(np.zeros(_COUNTERS, np.int64), lambda a, b: a + b, lambda a, b: a + b, depth=3)
-    return np.minimum(total, 2**31 - 1).astype(np.int32)
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counters.as_buffer(), "<i4").astype(np.int64) for counters in table["counters"])
+        packed = np.minimum(total, 2**31 - 1).astype("<i4").tobytes()
+        return pa.table({"run": table["run"][:1], "counters": pa.array([packed], pa.binary())})
+
+    counted = texts.select("text").mapInArrow(count, "run long, counters binary")
+    runs = counted.groupBy("run").applyInArrow(add, "run long, counters binary").collect()  # four megabytes in all
+    found = b"".join(row.counters for row in sorted(runs, key=lambda row: row.run))
+    return np.frombuffer(found, "<i4") if found else np.zeros(_COUNTERS, np.int32)
 
 
 def _rare_grams(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
@@ -158,6 +187,26 @@ def possible(n: np.ndarray, shared: np.ndarray, last: np.ndarray, percent: int)
     return found
 
 
+def near(n: np.ndarray, sketch: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, judged by their sketches."""
+    length = np.array([len(s) for s in sketch], np.int64)
+    found = np.zeros(len(n), bool)
+    for size in np.unique(length).tolist():
+        own = np.flatnonzero(length == size)
+        longer = np.flatnonzero((length > size) & (percent * n <= 100 * n[own].max()))
+        both = np.concatenate([own, longer])
+        folded = [np.bitwise_xor.reduce(np.frombuffer(sketch[i], np.uint8).reshape(-1, size)) for i in both.tolist()]
+        signs = 1 - 2 * np.unpackbits(np.stack(folded), axis=1).astype(np.float32)
+        for first in range(0, len(own), _ROWS):
+            rows = np.arange(first, min(first + _ROWS, len(own)))
+            differ = (8 * size - signs[rows] @ signs.T) / 2
+            may = (100 + percent) * differ <= (100 - percent) * (n[own[rows], None] + n[both])
+            may[rows - first, rows] = False
+            found[own[rows]] |= may.any(axis=1)
+            found[both] |= may.any(axis=0)
+    return found
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Link similar sets of distinct values: (index, smallest index it is connected to)."""
     alive = np.arange(len(sets))
@@ -176,15 +225,20 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     overlap = np.zeros((len(alive), len(alive)), np.float32)
+    strips = [slice(row, row + _ROWS) for row in range(0, len(alive), _ROWS)]
     for first in range(0, int(column[-1]) + 1, _COLUMNS):
         start, end = np.searchsorted(column, [first, first + _COLUMNS])
         block = np.zeros((len(alive), _COLUMNS), np.float32)
         block[owner[start:end], column[start:end] - first] = 1
-        overlap += block @ block.T
-    similar = (100 + percent) * overlap.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+        for rows in strips:
+            overlap[rows] += block[rows] @ block.T
+    similar = np.zeros(overlap.shape, bool)
+    for rows in strips:
+        similar[rows] = (100 + percent) * overlap[rows].astype(np.float64) >= percent * (sizes[rows, None] + sizes)
     label = np.arange(len(alive))
     while True:
-        lower = np.minimum(label, np.where(similar, label[None, :], len(alive)).min(axis=1))
+        lower = np.concatenate([np.where(similar[rows], label, len(alive)).min(axis=1) for rows in strips])
+        lower = np.minimum(label, lower)
         lower = lower[lower]
         if (lower == label).all():
             break
@@ -249,13 +303,30 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
 
     def keep(table: pa.Table) -> pa.Table:
         n, shared, last = (table[name].to_numpy() for name in ("n", "shared", "last"))
-        return table.select(["bucket", "low", "high", "node"]).filter(pa.array(possible(n, shared, last, percent)))
+        return table.select(["bucket", "low", "high", "node", "n"]).filter(pa.array(possible(n, shared, last, percent)))
+
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(keep, "bucket long, low long, high long, node long, n long")
+
+
+def _near_candidates(candidates: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Drop candidates whose sketch is too far from all others of their block."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        kept = near(table["n"].to_numpy(), table["sketch"].to_pylist(), percent)
+        return table.select(["bucket", "low", "high", "node"]).filter(pa.array(kept))
+
+    return (
+        candidates.join(sketched.dropDuplicates(["node"]), "node")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(keep, "bucket long, low long, high long, node long")
+    )
 
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(keep, "bucket long, low long, high long, node long")
 
+def similar_links(texts: DataFrame, sketched: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links (a, b) between nodes that connect exactly what similar pairs connect.
 
-def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) between nodes that connect exactly what similar pairs connect."""
+    ``sketched`` has each node and its ``sketch``.
+    """
     spark = texts.sparkSession
     path = scratch_dir(spark, "ngram-candidates")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -265,8 +336,9 @@ def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
         .sortWithinPartitions("gram", "node")
         .mapInArrow(_buckets, "bucket long, node long, n long, last long")
     )
-    _candidates(shared, percent).write.parquet(path)
-    candidates = spark.read.parquet(path)
+    _candidates(shared, percent).write.parquet(f"{path}/possible")
+    _near_candidates(spark.read.parquet(f"{path}/possible"), sketched, percent).write.parquet(f"{path}/near")
+    candidates = spark.read.parquet(f"{path}/near")
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
@@ -303,14 +375,16 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, _, counts, nodes in _sets(batch.column(1)):
+            for first, grams, bounds, counts, nodes in _sets(batch.column(1)):
                 columns = [batch.column(0).slice(first, len(counts)), pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(nodes, mask=counts == 0)], ["doc_id", "n_shingles", "node"])
+                columns += [pa.array(nodes, mask=counts == 0), pa.array(sketches(grams, bounds), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
 
-    texts.mapInArrow(measure, "doc_id long, n_shingles long, node long").write.parquet(f"{scratch}/documents")
+    texts.mapInArrow(measure, "doc_id long, n_shingles long, node long, sketch binary").write.parquet(f"{scratch}/documents")
     measured = spark.read.parquet(f"{scratch}/documents")
 
-    components = connected_components(similar_links(texts, percent))
+    sketched = measured.where("node IS NOT NULL").select("node", "sketch")
+    components = connected_components(similar_links(texts, sketched, percent))
     ids = measured.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
     labelled = ids.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -1,12 +1,13 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from dialcast.llm import ngram_join
 from dialcast.llm.components import connected_components
-from dialcast.llm.ngram_join import join_similar, spanning_links
+from dialcast.llm.ngram_join import join_similar, near, sketches, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -62,6 +63,46 @@ def test_blocked_product_finds_what_pairs_connect(monkeypatch):
         assert roots(found, range(16)) == roots(pairs, range(16))
 
 
+def test_common_ngrams_are_counted_over_all_tasks(spark):
+    docs = documents(spark, ["a b c d e"] * 7 + ["f g h i j", None, ""]).repartition(4)
+    counters = ngram_join._count_grams(docs)
+    assert len(counters) == ngram_join._COUNTERS
+    assert sorted(counters[counters > 0].tolist()) == [1, 7]
+    assert not ngram_join._count_grams(documents(spark, [])).any()
+
+
+@pytest.mark.parametrize("percent", [30, 75])
+def test_sketches_keep_every_similar_pair_and_drop_quoting_texts(percent):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in [1, 3, 20, 60, 64, 65, 120, 130, 500, 1000]:
+        base = rng.integers(0, 2**63, size, np.uint64)
+        sets += [base, base[: max(1, size * 4 // 5)], np.append(base, rng.integers(0, 2**63, size // 3, np.uint64))]
+    quoted = rng.integers(0, 2**63, 80, np.uint64)
+    quoting = [np.append(quoted, rng.integers(0, 2**63, 720, np.uint64)) for _ in range(300)]
+    sets += quoting
+    n = np.array([len(s) for s in sets])
+    kept = near(n, sketches(np.concatenate(sets), np.append(0, np.cumsum(n))), percent)
+    plain = [set(s.tolist()) for s in sets]
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(plain[i] & plain[j]) >= percent * len(plain[i] | plain[j]):
+            assert kept[i] and kept[j]
+    if percent == 75:
+        assert not kept[-len(quoting) :].any()
+
+
+def test_a_full_block_needs_little_memory():
+    # 3,000 sets that share half of their values: none is similar to another.
+    common = np.arange(60, dtype=np.uint64)
+    sets = [np.append(common, np.arange(100 + 15 * i, 115 + 15 * i, dtype=np.uint64)) for i in range(3000)]
+    tracemalloc.start()
+    try:
+        assert spanning_links(sets, 75) == []
+        assert tracemalloc.get_traced_memory()[1] < 150_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("block", [2000, 3])
 def test_components_match_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
