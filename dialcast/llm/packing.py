@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -133,10 +132,6 @@ class _Packer:
         return pieces
 
 
-def _ids(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
 def _sentence_ends(cache: PieceCache) -> np.ndarray:
     """Which ids are punctuation that ends a sentence."""
     vocabulary = cache.tokenizer.get_vocab()
@@ -173,7 +168,7 @@ def pack_documents(
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, definition = shared.value
-        cache = worker_cache(key, lambda: PieceCache(definition, _ids))
+        cache = worker_cache(key, lambda: PieceCache(definition, bytes))
         lookup, end = cache.__getitem__, np.array([end_id], "<u4").tobytes()
         packer = _Packer(window, _sentence_ends(cache), TaskContext.get().partitionId() << 40)
 

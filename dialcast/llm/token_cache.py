@@ -3,6 +3,9 @@
 A text is cut at ASCII white space. No token of a vocabulary whose split
 pattern excludes white space spans such a cut, so the pieces can be encoded
 one by one and most of them are looked up instead.
+
+Token ids are kept as bytes, four for each (unsigned, little-endian): a list of
+numbers takes several times the memory, and every Python worker has its own caches.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from struct import pack
 from typing import Any
 
 import pyarrow as pa
@@ -44,23 +48,54 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class PartEncoder(dict):
-    """Ids of each word, digit or run of symbols, from the BPE model alone."""
+def packed_ids(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
-    def __init__(self, tokenizer: Tokenizer, capacity: int = 1 << 19):
-        super().__init__()
-        self.model = tokenizer.model
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.capacity = capacity
 
-    def __missing__(self, part: str) -> list[int]:
-        written = part if part.isascii() else self.as_bytes.pre_tokenize_str(part)[0][0]
-        ids = [token.id for token in self.model.tokenize(written)]
-        if len(part) <= LONGEST_KEPT:
+class RecentCache(dict):
+    """What ``make`` gives for each key, computed on first use.
+
+    When ``capacity`` entries have gathered they become the older ones, and the
+    older ones before them are forgotten unless they were used since. So at most
+    twice the capacity is held, and what is in steady use is not computed again.
+    ``fixed`` entries are always there and do not count.
+    """
+
+    def __init__(self, capacity: int, fixed: dict | None = None):
+        super().__init__(fixed or {})
+        self.fixed = fixed or {}
+        self.capacity = capacity + len(self.fixed)
+        self.older: dict = {}
+
+    def make(self, key: Any) -> Any:
+        raise NotImplementedError
+
+    def __missing__(self, key: Any) -> Any:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST_KEPT:
             if len(self) >= self.capacity:
+                self.older = dict(self)
                 self.clear()
-            self[part] = ids
-        return ids
+                self.update(self.fixed)
+            self[key] = value
+        return value
+
+
+class PartEncoder(RecentCache):
+    """Ids of each word, digit or run of symbols, from the BPE model alone."""
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int = 170_000):
+        super().__init__(capacity)
+        self.tokenize = tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
+        self.packed = [packed_ids([i]) for i in range(max(tokenizer.get_vocab().values()) + 1)]
+
+    def make(self, part: str) -> bytes:
+        packed = self.packed
+        return b"".join([packed[token.id] for token in self.tokenize(part if part.isascii() else part.translate(self.written))])
 
 
 def _splits_plainly(definition: dict) -> bool:
@@ -74,45 +109,41 @@ def _splits_plainly(definition: dict) -> bool:
     )
 
 
-class PieceCache(dict):
+class PieceCache(RecentCache):
     """What ``measure`` gives for the token ids of each piece of text, encoded on first use.
 
-    ``fixed`` entries are always there. When ``capacity`` others have gathered,
-    those are forgotten, so memory is bounded whatever the vocabulary.
+    Memory is bounded whatever the vocabulary of the texts.
     """
 
     def __init__(
         self,
         definition: str,
-        measure: Callable[[list[int]], Any],
+        measure: Callable[[bytes], Any],
         fixed: dict[bytes, Any] | None = None,
-        capacity: int = 1 << 20,
+        capacity: int = 340_000,
     ):
-        super().__init__(fixed or {})
+        super().__init__(capacity, fixed)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.measure = measure
-        self.fixed = fixed or {}
-        self.capacity = capacity + len(self.fixed)
         declared = json.loads(definition)
-        self.added = [token["content"] for token in declared.get("added_tokens") or []]
+        added = [re.escape(token["content"]) for token in declared.get("added_tokens") or []]
+        self.find_added = re.compile("|".join(added) or "(?!)").search
         self.parts = PartEncoder(self.tokenizer) if _splits_plainly(declared) else None
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """The token ids of a piece without white space."""
-        if self.parts is not None and _PLAIN.fullmatch(text) and not any(token in text for token in self.added):
-            return [i for part in _PARTS.findall(text.lower()) for i in self.parts[part]]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if self.parts is not None and _PLAIN.fullmatch(text) and not self.find_added(text):
+            return b"".join([self.parts[part] for part in _PARTS.findall(text.lower())])
+        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, piece: bytes) -> Any:
-        value = self.measure(self.encode(piece.decode("utf-8", "replace")))
-        if len(piece) <= LONGEST_KEPT:
-            if len(self) >= self.capacity:
-                self.clear()
-                self.update(self.fixed)
-            self[piece] = value
-        return value
+    def make(self, piece: bytes) -> Any:
+        return self.measure(self.encode(piece.decode("utf-8", "replace")))
+
+
+def count_ids(ids: bytes) -> int:
+    return len(ids) // 4
 
 
 _shared: dict[str, PieceCache] = {}

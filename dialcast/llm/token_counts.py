@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialcast.llm.token_cache import LONGEST_KEPT, PieceCache, read_definition, texts_as_bytes, worker_cache
+from dialcast.llm.token_cache import LONGEST_KEPT, PieceCache, count_ids, read_definition, texts_as_bytes, worker_cache
 from dialcast.session import scratch_dir
 
 #: Entries of the broadcast table: at most 64 bytes each, so 8 MB of text.
@@ -70,14 +70,14 @@ def count_tokens(
     spark = docs.sparkSession
     definition = read_definition(tokenizer_path)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    lengths = PieceCache(definition, len)
+    lengths = PieceCache(definition, count_ids)
     frequent = frequent_pieces(texts.select("text"))
     table = {piece: lengths[piece] for piece in frequent}
     shared = spark.sparkContext.broadcast((uuid.uuid4().hex, definition, table))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, definition, table = shared.value
-        length = worker_cache(key, lambda: PieceCache(definition, len, fixed=table)).__getitem__
+        length = worker_cache(key, lambda: PieceCache(definition, count_ids, fixed=table)).__getitem__
         for batch in batches:
             sizes = pc.coalesce(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             tokens = [sum(map(length, text.split())) for text in texts_as_bytes(batch.column(1))]

@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dialcast.llm import packing
-from dialcast.llm.token_cache import default_tokenizer
+from dialcast.llm.token_cache import PieceCache, default_tokenizer, read_definition
 from dialcast.llm.token_counts import count_tokens, frequent_pieces
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -35,6 +36,24 @@ def test_counts_equal_whole_text_encoding(spark, library):
     assert count_tokens(documents(spark, []), default_tokenizer()).collect() == []
 
 
+def test_full_piece_cache_is_small_and_keeps_what_is_in_use():
+    encoded = []
+    cache = PieceCache(read_definition(default_tokenizer()), lambda ids: encoded.append(len(ids)) or ids)
+    capacities = cache.capacity, cache.parts.capacity
+    cache.capacity = cache.parts.capacity = 5_000
+    tracemalloc.start()
+    try:
+        for n in range(40_000):
+            assert len(cache[b"steady"]) and len(cache[b"Word%x." % n])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(cache) + len(cache.older) <= 10_000
+    assert len(encoded) == 40_001
+    # A worker's two caches when both are full, at the size of these entries.
+    assert held / 10_000 * max(capacities) * 2 < 300e6
+
+
 def test_frequent_pieces_have_their_share(spark):
     texts = documents(spark, ["a b a a", None, "a b c", "a"]).select("text").coalesce(1)
     assert frequent_pieces(texts, 2) == [b"a"]
